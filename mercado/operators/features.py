@@ -35,49 +35,60 @@ FEATURE_COLUMNS = [
 ]
 
 
-def _seller_probe_history(master: DataFrame) -> DataFrame:
-    """History per distinct (seller_id, order_purchase_timestamp) of non-null sellers."""
-    rows = with_delivery_delay(master).where(F.col("seller_id").isNotNull())
-    events = (rows.groupBy("seller_id", F.col("order_delivered_customer_date").alias("ts"))
-              .agg(F.count(F.lit(1)).alias("cnt"),
-                   F.sum(F.col("is_late").cast("bigint")).alias("late"),
-                   F.sum(F.col("review_score").cast("bigint")).alias("score_sum"),
-                   F.count("review_score").alias("score_n"))
-              .withColumn("kind", F.lit(1)))
+def prior_event_totals(events: DataFrame, probes: DataFrame, key: str, sums: list[str]
+                       ) -> DataFrame:
+    """Running totals of events strictly before each probe, per key.
+
+    ``events`` has ``key, ts`` and the numeric columns ``sums``; ``probes`` has
+    distinct ``key, ts``. Returns ``key, ts`` of every probe with each of
+    ``sums`` totalled over the events of the same key whose ``ts`` is strictly
+    earlier (0 when there are none). Events are first collapsed per
+    (key, ts); running totals are then split into a per-(key, day) prefix over
+    earlier days and a running sum inside the day, so no window partition is
+    larger than one key's active days or one key's distinct times in a day.
+    """
+    collapsed = (events.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
+                 .groupBy(key, "ts").agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+                 .withColumn("kind", F.lit(1)))
     zero = F.lit(0).cast("bigint")
-    probes = (rows.select("seller_id", F.col("order_purchase_timestamp").alias("ts")).distinct()
-              .select("seller_id", "ts", zero.alias("cnt"), zero.alias("late"),
-                      zero.alias("score_sum"), zero.alias("score_n"), F.lit(0).alias("kind")))
-    sums = ["cnt", "late", "score_sum", "score_n"]
-    timeline = (events.unionByName(probes)
-                .where(F.col("ts").isNotNull())
-                .withColumn("day", F.to_date("ts")))
-
-    by_day = Window.partitionBy("seller_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, -1)
-    earlier_days = (timeline.groupBy("seller_id", "day").agg(*[F.sum(c).alias(c) for c in sums])
-                    .select("seller_id", "day",
+    asked = (probes.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
+             .select(key, "ts", *[zero.alias(c) for c in sums], F.lit(0).alias("kind")))
+    timeline = collapsed.unionByName(asked).withColumn("day", F.to_date("ts"))
+
+    by_day = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = (timeline.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in sums])
+                    .select(key, "day",
                             *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(f"d_{c}")
                               for c in sums]))
 
-    # Probes sort before events at the same instant, so an event delivered at
-    # exactly the purchase time is not counted ("strictly before").
-    within_day = Window.partitionBy("seller_id", "day").orderBy("ts", "kind").rowsBetween(
+    # Probes sort before events at the same instant, so an event at exactly
+    # the probe's time is not counted ("strictly before").
+    within_day = Window.partitionBy(key, "day").orderBy("ts", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     same_day = (timeline
-                .select("seller_id", "day", "ts", "kind",
+                .select(key, "day", "ts", "kind",
                         *[F.sum(c).over(within_day).alias(f"s_{c}") for c in sums])
                 .where(F.col("kind") == 0))
+    return (same_day.join(earlier_days, [key, "day"])
+            .select(key, "ts", *[(F.col(f"s_{c}") + F.col(f"d_{c}")).cast("bigint").alias(c)
+                                 for c in sums]))
 
-    totals = same_day.join(earlier_days, ["seller_id", "day"])
-    cnt = F.col("s_cnt") + F.col("d_cnt")
-    late = F.col("s_late") + F.col("d_late")
-    score_sum = F.col("s_score_sum") + F.col("d_score_sum")
-    score_n = F.col("s_score_n") + F.col("d_score_n")
+
+def _seller_probe_history(master: DataFrame) -> DataFrame:
+    """History per distinct (seller_id, order_purchase_timestamp) of non-null sellers."""
+    rows = with_delivery_delay(master).where(F.col("seller_id").isNotNull())
+    events = rows.select(
+        "seller_id", F.col("order_delivered_customer_date").alias("ts"),
+        F.lit(1).alias("cnt"), F.col("is_late").cast("int").alias("late"),
+        F.col("review_score").alias("score_sum"),
+        F.col("review_score").isNotNull().cast("int").alias("score_n"))
+    probes = rows.select("seller_id", F.col("order_purchase_timestamp").alias("ts")).distinct()
+    totals = prior_event_totals(events, probes, "seller_id", ["cnt", "late", "score_sum", "score_n"])
+    cnt, late = F.col("cnt"), F.col("late")
     return totals.select(
         "seller_id", F.col("ts").alias("order_purchase_timestamp"),
-        cnt.cast("bigint").alias("seller_prior_orders"),
-        F.when(score_n > 0, score_sum / score_n).alias("seller_avg_score"),
+        cnt.alias("seller_prior_orders"),
+        F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n")).alias("seller_avg_score"),
         F.when(cnt > 0, late / cnt).alias("seller_late_rate"))
 
 

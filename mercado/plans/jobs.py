@@ -14,13 +14,16 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from mercado.operators import (
     delivery,
+    engineered,
     features,
     geography,
     kpis,
+    models,
     orders,
     payments,
     prepare,
@@ -388,3 +391,73 @@ def seller_customer_state_matrix(spark: SparkSession, source_dir: str) -> DataFr
 
 def monthly_late_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.monthly_late_rate_by_state(delivered_rows(spark, source_dir))
+
+
+# ---------------------------------------------------------------- features and models
+
+
+def _features(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    return build_order_features(spark, source_dir, os.path.join(out_dir, "tables"))
+
+
+def engineered_feature_table(spark: SparkSession, source_dir: str, out_dir: str | None = None
+                             ) -> DataFrame:
+    """Build and write the 38-feature table for the bad-review models."""
+    out_dir = out_dir or fresh_work_dir(spark, "engineered")
+    feats = _features(spark, source_dir, out_dir)
+    path = os.path.join(out_dir, "engineered")
+    write_table(engineered.engineered_feature_table(feats, _tables(spark, source_dir)), path)
+    return read_table(spark, path)
+
+
+def train_bad_review_models_job(spark: SparkSession, source_dir: str, out_dir: str | None = None
+                                ) -> dict[str, object]:
+    """Build features, fit, save and evaluate both bad-review models.
+
+    Returns ``metrics`` (a DataFrame), ``features`` (the written feature
+    table) and ``model_dir`` (where ``logistic_regression`` and
+    ``random_forest`` are saved).
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "bad_review_models")
+    feats = _features(spark, source_dir, out_dir)
+    model_dir = os.path.join(out_dir, "models")
+    metrics = models.train_bad_review_models(spark, feats, model_dir)
+    return {"metrics": metrics, "features": feats, "model_dir": model_dir}
+
+
+def train_bad_review_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    return train_bad_review_models_job(spark, source_dir)["metrics"]
+
+
+def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked importances of the bad-review random forest."""
+    run = train_bad_review_models_job(spark, source_dir)
+    model = PipelineModel.load(os.path.join(run["model_dir"], "random_forest"))
+    return models.ranked_importances(spark, model)
+
+
+def score_orders(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Score every feature row with a saved bad-review model and write the predictions.
+
+    Without ``model_path`` the models are trained first and the logistic
+    regression is used.
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "scored_orders")
+    if model_path is None:
+        run = train_bad_review_models_job(spark, source_dir, out_dir)
+        model_path = os.path.join(run["model_dir"], "logistic_regression")
+        feats = run["features"]
+    else:
+        feats = _features(spark, source_dir, out_dir)
+    path = os.path.join(out_dir, "predictions")
+    write_table(models.score_orders(model_path, feats), path)
+    return read_table(spark, path)
+
+
+def late_delivery_drivers(spark: SparkSession, source_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """Ranked pre-delivery drivers of late delivery from a saved forest."""
+    out_dir = out_dir or fresh_work_dir(spark, "late_drivers")
+    feats = _features(spark, source_dir, out_dir)
+    return models.late_delivery_drivers(spark, feats, os.path.join(out_dir, "late_forest"))
