@@ -91,9 +91,9 @@ def histogram(df: DataFrame, value: str, bins: int, clip: tuple[float, float] |
         v = F.least(F.greatest(v, F.lit(float(clip[0]))), F.lit(float(clip[1])))
     counts = (df.where(F.col(value).isNotNull()).select(v.alias("v"))
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    bounds = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo0 = bounds.select("lo").scalar()
-    hi0 = bounds.select("hi").scalar()
+    # One scalar subquery for both bounds, evaluated once.
+    bounds = counts.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     n_bins = F.lit(bins)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.stats import value_counts
@@ -20,9 +20,12 @@ def zip_prefix_count(geolocation: DataFrame) -> DataFrame:
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
     """Customers per state with their share of all customers (null states in the total)."""
-    total = customers.agg(F.count(F.lit(1))).scalar()
-    return (value_counts(customers, "customer_state")
-            .select("customer_state", "n", (F.col("n") / total).alias("share"))
+    per_state = customers.groupBy("customer_state").agg(F.count(F.lit(1)).alias("n"))
+    # One row per state plus the null state: a tiny table for the global total.
+    total = F.sum("n").over(Window.partitionBy())
+    return (per_state.withColumn("share", F.col("n") / total)
+            .where(F.col("customer_state").isNotNull())
+            .select("customer_state", "n", "share")
             .orderBy(F.col("n").desc(), "customer_state"))
 
 

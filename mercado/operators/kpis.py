@@ -12,7 +12,7 @@ rows. Rankings are take-ordered top-k plans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import month_key, money, rate, share, short_label, sum_or_zero
@@ -53,14 +53,22 @@ def late_rate_by_state(rows: DataFrame) -> DataFrame:
     """Late rate per state, worst first, with the overall rate on every row.
 
     Output: ``customer_state, late_rate, order_count, overall_late_rate``. The
-    overall rate covers all rows, null states included, and is computed as a
-    scalar subquery rather than a window over the result.
+    overall rate covers all rows, null states included. Rows are grouped once,
+    the null state kept; the overall rate is a window total over that grouped
+    result, which has at most one row per two-letter state code.
     """
-    overall = rows.agg(_late_rate()).scalar()
-    return (rows.where(F.col("customer_state").isNotNull()).groupBy("customer_state")
-            .agg(_late_rate().alias("late_rate"), F.count(F.lit(1)).alias("order_count"))
-            .select("customer_state", "late_rate", "order_count",
-                    overall.alias("overall_late_rate"))
+    per_state = (rows.groupBy("customer_state")
+                 .agg(F.count_if(F.col("is_late")).alias("late"),
+                      F.count(F.lit(1)).alias("order_count")))
+    everything = Window.partitionBy()
+    return (per_state
+            .withColumn("overall_late_rate",
+                        F.try_divide(F.sum("late").over(everything),
+                                     F.sum("order_count").over(everything)))
+            .where(F.col("customer_state").isNotNull())
+            .select("customer_state",
+                    F.try_divide(F.col("late"), F.col("order_count")).alias("late_rate"),
+                    "order_count", "overall_late_rate")
             .orderBy(F.col("late_rate").desc(), "customer_state"))
 
 
@@ -124,8 +132,10 @@ def delay_box_by_score(rows: DataFrame, window: tuple[int, int] = (-10, 30)) ->
 def order_payment_mix(rows: DataFrame) -> DataFrame:
     """Rows per first payment type with shares adding to 1: ``payment_type, n, share``."""
     counts = value_counts(rows, "payment_type")
-    total = counts.agg(F.sum("n")).scalar()
-    return (counts.select("payment_type", "n", (F.col("n") / total).alias("share"))
+    # One row per payment type (a small fixed vocabulary): a global window
+    # over it is cheap and the rows are scanned once.
+    return (counts.select("payment_type", "n",
+                          (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
             .orderBy(F.col("n").desc(), "payment_type"))
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercado.functions.expressions import round_half_even
-from mercado.operators.prepare import delivered_orders, delivered_status
+from mercado.operators.prepare import (
+    delivered_orders,
+    order_item_totals,
+    order_payment_totals,
+)
 from mercado.sources.schemas import ORDINAL, PRIMARY_KEYS
 
 
@@ -28,14 +31,13 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _null_pct(nulls, rows):
-    return round_half_even(F.try_divide(F.lit(100.0) * nulls, rows), 2)
+def _sql_str(text: str | None) -> str:
+    return "CAST(NULL AS STRING)" if text is None else "'" + text.replace("'", "''") + "'"
 
 
-def _table_counts(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and one null count per data column (named after it)."""
-    return df.agg(F.count(F.lit(1)).alias("__rows"),
-                  *[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in _data_columns(df)])
+def _null_pct_sql(nulls: str, rows: str) -> str:
+    # Double literals (``D``), so the half-even rounding sees the double value.
+    return f"rint(try_divide(100.0D * {nulls}, {rows}) * 100.0D) / 100.0D"
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,32 +45,38 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         fields = _data_columns(df)
-        described = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                       F.lit(f.dataType.simpleString()).alias("dtype"))
-                              for f in fields])
-        frames.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows",
-            F.lit(len(fields)).alias("n_cols"), F.inline(described)))
+        described = ", ".join(f"named_struct('column_name', {_sql_str(f.name)}, "
+                              f"'dtype', {_sql_str(f.dataType.simpleString())})" for f in fields)
+        frames.append(df.selectExpr("count(1) AS n_rows").selectExpr(
+            f"{_sql_str(name)} AS table_name", "n_rows", f"{len(fields)} AS n_cols",
+            f"inline(array({described}))"))
     return _union_all(frames)
 
 
+def _null_counts(df: DataFrame) -> DataFrame:
+    """One row per data column with nulls counted: ``column_name, nulls, rows``.
+
+    A single aggregate computes every column's null count in one scan; the
+    long format comes from ``inline`` over that one row.
+    """
+    fields = [f.name for f in _data_columns(df)]
+    aggs = ["count(1) AS `__rows`", *[f"count_if(`{c}` IS NULL) AS `n__{c}`" for c in fields]]
+    entries = ", ".join(f"named_struct('column_name', {_sql_str(c)}, 'nulls', `n__{c}`, "
+                        f"'rows', `__rows`)" for c in fields)
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({entries}))")
+
+
 def null_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Columns with nulls: ``table_name, column_name, null_count, pct``.
 
     ``pct`` is 100 * nulls / rows, rounded half-even to two places. Only SQL
     nulls count; blank text is a value. Columns without nulls give no row.
     """
-    frames = []
-    for name, df in tables.items():
-        fields = _data_columns(df)
-        entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                     F.col(f.name).alias("null_count")) for f in fields])
-        frames.append(_table_counts(df).select(
-            F.lit(name).alias("table_name"), F.col("__rows"), F.inline(entries))
-            .where(F.col("null_count") > 0)
-            .select("table_name", "column_name", "null_count",
-                    _null_pct(F.col("null_count"), F.col("__rows")).alias("pct")))
-    return _union_all(frames)
+    return _union_all([
+        _null_counts(df).where("nulls > 0").selectExpr(
+            f"{_sql_str(name)} AS table_name", "column_name", "nulls AS null_count",
+            f"{_null_pct_sql('nulls', 'rows')} AS pct")
+        for name, df in tables.items()])
 
 
 def duplicate_count(df: DataFrame, key: str) -> DataFrame:
@@ -128,17 +136,31 @@ def validate_stages(orders: DataFrame, payment_totals: DataFrame, item_totals: D
     return checks
 
 
+def master_build_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Cleaning diagnostics and stage checks in one frame: ``check_name, violations, passed``.
+
+    The two diagnostics (``dropped_rows``, ``approved_before_purchase``) are
+    counts, not checks, so their ``passed`` is null.
+    """
+    orders = tables["shop_orders"]
+    diagnostics = cleaning_diagnostics(orders).selectExpr(
+        "inline(array(named_struct('check_name', 'dropped_rows', 'violations', dropped_rows, "
+        "'passed', CAST(NULL AS BOOLEAN)), named_struct('check_name', "
+        "'approved_before_purchase', 'violations', approved_before_purchase, "
+        "'passed', CAST(NULL AS BOOLEAN))))")
+    checks = validate_stages(orders, order_payment_totals(tables["order_payments"]),
+                             order_item_totals(tables["order_items"]))
+    return diagnostics.unionByName(checks)
+
+
 def master_null_profile(master: DataFrame) -> DataFrame:
     """Null percentage per master column, largest first: ``column_name, pct``.
 
     The ``pct > 0`` filter applies after rounding, so shares under 0.005% vanish.
     """
-    fields = _data_columns(master)
-    entries = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                 F.col(f.name).alias("nulls")) for f in fields])
-    return (_table_counts(master).select("__rows", F.inline(entries))
-            .select("column_name", _null_pct(F.col("nulls"), F.col("__rows")).alias("pct"))
-            .where(F.col("pct") > 0)
+    return (_null_counts(master)
+            .selectExpr("column_name", f"{_null_pct_sql('nulls', 'rows')} AS pct")
+            .where("pct > 0")
             .orderBy(F.col("pct").desc(), "column_name"))
 
 
@@ -148,35 +170,42 @@ def data_quality_audit(tables: dict[str, DataFrame],
 
     Checks: ``rows``, ``columns``, ``null_count`` and ``null_pct`` (columns
     with nulls only), ``duplicate_keys`` (per primary key) and, on the orders
-    table, ``dropped_rows`` and ``approved_before_purchase``.
+    table, ``dropped_rows`` and ``approved_before_purchase``. Each table is
+    scanned once for its shape, nulls and diagnostics; the long format comes
+    from one ``inline`` over the single aggregate row, written as SQL text so
+    that wide tables stay cheap to plan.
     """
-    def entry(check, column, value):
-        return F.struct(F.lit(check).alias("check"), F.lit(column).cast("string").alias("column_name"),
-                        value.cast("double").alias("value"), F.lit(True).alias("keep"))
+    def entry(check: str, column: str | None, value: str, keep: str = "true") -> str:
+        return (f"named_struct('check', {_sql_str(check)}, 'column_name', {_sql_str(column)}, "
+                f"'value', CAST({value} AS DOUBLE), 'keep', {keep})")
 
     frames = []
     for name, df in tables.items():
-        fields = _data_columns(df)
-        aggs = [F.count(F.lit(1)).alias("__rows"),
-                *[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in fields]]
-        extra = []
+        fields = [f.name for f in _data_columns(df)]
+        aggs = ["count(1) AS `__rows`",
+                *[f"count_if(`{c}` IS NULL) AS `n__{c}`" for c in fields]]
+        entries = [entry("rows", None, "`__rows`"), entry("columns", None, str(len(fields)))]
+        for c in fields:
+            nulls = f"`n__{c}`"
+            entries.append(entry("null_count", c, nulls, f"{nulls} > 0"))
+            entries.append(entry("null_pct", c, _null_pct_sql(nulls, "`__rows`"), f"{nulls} > 0"))
         if name == "shop_orders":
-            aggs += _diagnostic_aggs()
-            extra = [entry("dropped_rows", None, F.col("dropped_rows")),
-                     entry("approved_before_purchase", None, F.col("approved_before_purchase"))]
-        rows = F.col("__rows")
-        entries = [entry("rows", None, rows), entry("columns", None, F.lit(len(fields)))]
-        for f in fields:
-            nulls = F.col(f.name)
-            entries.append(entry("null_count", f.name, nulls).withField("keep", nulls > 0))
-            entries.append(entry("null_pct", f.name, _null_pct(nulls, rows))
-                           .withField("keep", nulls > 0))
-        frames.append(df.agg(*aggs)
-                      .select(F.inline(F.array(*entries, *extra)))
+            aggs += [
+                "count_if(order_status = 'delivered' AND (order_delivered_customer_date IS NULL"
+                " OR order_estimated_delivery_date IS NULL)) AS `__dropped`",
+                "count_if(order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL"
+                " AND order_estimated_delivery_date IS NOT NULL"
+                " AND coalesce(order_approved_at < order_purchase_timestamp, false)) AS `__early`",
+            ]
+            entries += [entry("dropped_rows", None, "`__dropped`"),
+                        entry("approved_before_purchase", None, "`__early`")]
+        frames.append(df.selectExpr(*aggs)
+                      .selectExpr(f"inline(array({', '.join(entries)}))")
                       .where("keep")
-                      .select("check", F.lit(name).alias("table_name"), "column_name", "value"))
+                      .selectExpr("check", f"{_sql_str(name)} AS table_name", "column_name",
+                                  "value"))
     for table, key in keys.items():
-        frames.append(duplicate_count(tables[table], key).select(
-            F.lit("duplicate_keys").alias("check"), F.lit(table).alias("table_name"),
-            F.lit(key).alias("column_name"), F.col("duplicates").cast("double").alias("value")))
+        frames.append(duplicate_count(tables[table], key).selectExpr(
+            "'duplicate_keys' AS check", f"{_sql_str(table)} AS table_name",
+            f"{_sql_str(key)} AS column_name", "CAST(duplicates AS DOUBLE) AS value"))
     return _union_all(frames)

@@ -31,6 +31,7 @@ from mercado.operators import (
     reviews,
 )
 from mercado.session import apply_session_conf, fresh_work_dir
+from mercado.sources.schemas import TABLE_NAMES
 from mercado.sources.tables import (
     ingest_raw_tables as _ingest,
 )
@@ -46,10 +47,26 @@ log = logging.getLogger(__name__)
 DELIVERY_TABLES = ["shop_orders", "order_items", "sellers", "shop_customers"]
 
 
+# Typed table handles per (session, folder). Reusing them spares each job the
+# listing, footer reads and analysis of nine scans; call ``forget_tables``
+# after the files of a folder are replaced.
+_HANDLES: dict[tuple[SparkSession, str], dict[str, DataFrame]] = {}
+
+
+def forget_tables(source_dir: str | None = None) -> None:
+    """Drop remembered table handles (of one folder, or all)."""
+    for key in [k for k in _HANDLES if source_dir is None or k[1] == source_dir]:
+        del _HANDLES[key]
+
+
 def _tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     apply_session_conf(spark)
-    return read_raw_tables(spark, source_dir) if names is None else \
-        read_raw_tables(spark, source_dir, names)
+    known = _HANDLES.setdefault((spark, source_dir), {})
+    wanted = list(TABLE_NAMES if names is None else names)
+    missing = [t for t in wanted if t not in known]
+    if missing:
+        known.update(read_raw_tables(spark, source_dir, missing))
+    return {t: known[t] for t in wanted}
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,25 +93,28 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
                            strict: bool = False) -> dict[str, DataFrame]:
     """Clean, check, join and write the order master.
 
-    Reports the cleaning diagnostics and the five stage checks (raising on a
-    failed check when ``strict``), writes the master (replacing any table at
-    ``out_path``), reloads it and confirms its shape. Returns the frames
-    ``master`` (the written table), ``diagnostics``, ``checks``, ``write`` and
+    Reports the cleaning diagnostics and the five stage checks in one small
+    action (raising on a failed check when ``strict``), writes the master
+    (replacing any table at ``out_path``) while observing its row count,
+    reloads it and confirms its shape. Returns the frames ``master`` (the
+    written table), ``report`` (diagnostics and checks), ``write`` and
     ``roundtrip``.
     """
     tables = _tables(spark, source_dir)
     out_path = out_path or os.path.join(fresh_work_dir(spark, "order_master"), "master")
-    diagnostics = quality.cleaning_diagnostics(tables["shop_orders"])
-    checks = quality.validate_stages(
-        tables["shop_orders"], prepare.order_payment_totals(tables["order_payments"]),
-        prepare.order_item_totals(tables["order_items"]), strict=strict)
-    for row in diagnostics.collect() + checks.collect():
-        log.info("order master: %s", row.asDict())
+    report = quality.master_build_report(tables)
+    rows = report.collect()
+    for row in rows:
+        log.info("order master check: %s", row.asDict())
+    failed = [r.check_name for r in rows if r.passed is False]
+    if strict and failed:
+        raise ValueError("stage checks failed: " + ", ".join(failed))
     master = prepare.order_master(tables)
     written = write_table(master, out_path)
-    roundtrip = verify_roundtrip(master, out_path)
-    return {"master": read_table(spark, out_path), "diagnostics": diagnostics,
-            "checks": checks, "write": written, "roundtrip": roundtrip}
+    n_written = written.select("n_rows").first()[0]
+    roundtrip = verify_roundtrip(master, out_path, expected_rows=n_written)
+    return {"master": read_table(spark, out_path), "report": report,
+            "write": written, "roundtrip": roundtrip}
 
 
 def build_order_master(spark: SparkSession, source_dir: str, out_path: str | None = None

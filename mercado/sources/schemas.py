@@ -78,3 +78,7 @@ PRIMARY_KEYS = {
 
 # Name of the column that records each row's input position.
 ORDINAL = "source_ordinal"
+
+# Tables whose reports take the first non-null value in input order (first
+# seller and product of an order, first payment type, first state of a zip).
+ORDERED_TABLES = {"order_items", "order_payments", "geolocation"}

@@ -1,8 +1,9 @@
 """Reading, ingesting and writing the marketplace tables.
 
-Every reader applies the declared schema by column name and records each row's
-input position in ``source_ordinal`` (a struct of file path and row number),
-so that "first value in input order" stays well defined after any shuffle.
+Every reader applies the declared schema by column name. Tables whose reports
+take the first value in input order also record each row's position in
+``source_ordinal`` (a struct of file path and row number), so that "first"
+stays well defined after any shuffle.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.sources.schemas import ORDINAL, SCHEMAS, TABLE_NAMES
+from mercado.sources.schemas import ORDERED_TABLES, ORDINAL, SCHEMAS, TABLE_NAMES
 
 # Text tokens that exported CSV files use for a missing value; each becomes null.
 CSV_NULL_TOKENS = [
@@ -28,28 +29,40 @@ def parquet_ordinal() -> Column:
                     F.col("_metadata.row_index").alias("row"))
 
 
-def typed_columns(df: DataFrame, table: str) -> list[Column]:
-    """The declared columns of ``table``, cast by name.
+def typed_columns(df: DataFrame, table: str) -> list[Column | str]:
+    """The declared columns of ``table``, cast by name where the input type differs.
 
     A missing column fails analysis; under ANSI mode a value that does not fit
     its type fails the job rather than becoming null.
     """
-    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields]
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return [f.name if have.get(f.name) == f.dataType
+            else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in SCHEMAS[table].fields]
 
 
 def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
-def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One raw Parquet table with its declared schema and input ordinal."""
+def read_raw_table(spark: SparkSession, source_dir: str, table: str,
+                   with_ordinal: bool | None = None) -> DataFrame:
+    """One raw Parquet table with its declared schema.
+
+    Tables whose reports take a "first value in input order" (``ORDERED_TABLES``)
+    also get ``source_ordinal``; other tables are read without it, so their
+    scans never materialise row positions.
+    """
     raw = spark.read.parquet(table_path(source_dir, table))
-    return raw.select(*typed_columns(raw, table), parquet_ordinal().alias(ORDINAL))
+    if with_ordinal is None:
+        with_ordinal = table in ORDERED_TABLES
+    extra = [parquet_ordinal().alias(ORDINAL)] if with_ordinal else []
+    return raw.select(*typed_columns(raw, table), *extra)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str,
                     tables: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
-    """The raw tables of a folder (``<table>.parquet`` each), typed and ordered.
+    """The raw tables of a folder (``<table>.parquet`` each), typed.
 
     Scans are lazy; a report that touches two tables reads only those two, and
     only the columns it uses.
@@ -99,37 +112,39 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite a Parquet table and report ``n_rows`` and ``size_bytes``.
 
-    The row count comes from the Parquet footers of the written files and the
-    size from a listing of the data files, so neither rescans the data.
+    The row count is observed while the rows are written (no second pass over
+    the input) and the size comes from a listing of the written data files.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    seen = Observation("written")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.parquet").load(path)
              .agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("size_bytes")))
-    rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-    return rows.select("n_rows", files.scalar().alias("size_bytes"))
+    return files.select(F.lit(seen.get["rows"]).cast("bigint").alias("n_rows"), "size_bytes")
 
 
-def verify_roundtrip(df: DataFrame, path: str) -> DataFrame:
+def verify_roundtrip(df: DataFrame, path: str, expected_rows: int | None = None) -> DataFrame:
     """Reload a written table and compare its shape with the frame that wrote it.
 
     Returns ``n_rows, n_cols, matches``: the reloaded row and column counts and
     whether both, and the column names and types, equal the original's.
+    ``expected_rows`` (for example from :func:`write_table`) spares counting
+    ``df`` again.
     """
     spark = df.sparkSession
     back = spark.read.parquet(path)
     same_schema = [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == \
                   [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    expected = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    expected = F.lit(expected_rows) if expected_rows is not None else \
+        df.agg(F.count(F.lit(1)).alias("n")).scalar()
     return back.agg(F.count(F.lit(1)).alias("n_rows")).select(
         "n_rows",
         F.lit(len(back.columns)).alias("n_cols"),
-        ((F.col("n_rows") == expected) & F.lit(same_schema)
-         & F.lit(len(back.columns) == len(df.columns))).alias("matches"),
+        ((F.col("n_rows") == expected) & F.lit(same_schema)).alias("matches"),
     )
 
 
@@ -142,7 +157,7 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
     """
     parts = []
     for table in TABLE_NAMES:
-        typed = read_raw_table(spark, source_dir, table)
+        typed = read_raw_table(spark, source_dir, table, with_ordinal=True)
         dest = os.path.join(out_dir, table)
         typed.write.mode("overwrite").parquet(dest)
         parts.append(spark.read.parquet(dest).agg(
