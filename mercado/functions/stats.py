@@ -106,7 +106,8 @@ def histogram(df: DataFrame, value: str, bins: int, clip: tuple[float, float] |
             .select("bin",
                     (lo + (F.col("bin") - 1) * (hi - lo) / n_bins).alias("lower"),
                     (lo + F.col("bin") * (hi - lo) / n_bins).alias("upper"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+            .orderBy("bin"))
 
 
 def top_k(df: DataFrame, metric: str, key: str, k: int, descending: bool = True) -> DataFrame:
