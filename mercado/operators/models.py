@@ -8,8 +8,9 @@
 * a forest that ranks the pre-delivery drivers of late delivery;
 * batch scoring with a saved pipeline.
 
-Each model is a ``Pipeline`` whose first stages cast and impute the inputs,
-so a saved model scores raw feature rows, nulls included. Training rows are
+Each model is a ``Pipeline`` whose first stage casts the inputs and fills
+missing values with training medians, so a saved model scores raw feature
+rows, nulls included. Training rows are
 split by a hash of ``order_id``, so an order's review fan-out rows never land
 on both sides; the rare bad class is up-weighted by inverse frequency.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,11 +62,22 @@ def with_pre_delivery_columns(features: DataFrame) -> DataFrame:
     })
 
 
-def _prep_stages(inputs: list[str], categories: list[str] = ()) -> list:
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS f_{c}" for c in inputs)
-    stages = [SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"),
-              Imputer(inputCols=[f"f_{c}" for c in inputs],
-                      outputCols=[f"i_{c}" for c in inputs], strategy="median")]
+def input_medians(train: DataFrame, inputs: list[str]) -> dict[str, float]:
+    """Approximate median of each input over the training rows (0.0 when all null).
+
+    One aggregate computes all of them; the values are baked into the
+    pipeline, so scoring needs no statistics of its own.
+    """
+    row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5).alias(c)
+                      for c in inputs]).first()
+    return {c: float(row[c]) if row[c] is not None else 0.0 for c in inputs}
+
+
+def _prep_stages(inputs: list[str], medians: dict[str, float],
+                 categories: list[str] = ()) -> list:
+    filled = ", ".join(f"coalesce(CAST({c} AS DOUBLE), {medians[c]!r}D) AS i_{c}"
+                       for c in inputs)
+    stages = [SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")]
     for c in categories:
         stages.append(StringIndexer(inputCol=c, outputCol=f"i_{c}", handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"i_{c}" for c in [*inputs, *categories]],
@@ -86,19 +98,19 @@ def labelled(features: DataFrame, label_col: str) -> DataFrame:
             .withColumn("label", F.col(label_col).cast("double")))
 
 
-def bad_review_pipelines(seed: int = SEED) -> dict[str, Pipeline]:
-    """The two bad-review pipelines.
+def bad_review_pipelines(medians: dict[str, float], seed: int = SEED) -> dict[str, Pipeline]:
+    """The two bad-review pipelines; missing inputs are filled with ``medians``.
 
     Most order features carry little signal about a review, so both models are
     kept simple: an L1-penalised regression that drops weak inputs, and a
     forest of shallow trees with a minimum leaf size.
     """
     return {
-        "logistic_regression": Pipeline(stages=[*_prep_stages(BAD_REVIEW_INPUTS),
+        "logistic_regression": Pipeline(stages=[*_prep_stages(BAD_REVIEW_INPUTS, medians),
                                                 LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="weight",
             maxIter=100, regParam=0.02, elasticNetParam=1.0)]),
-        "random_forest": Pipeline(stages=[*_prep_stages(BAD_REVIEW_INPUTS),
+        "random_forest": Pipeline(stages=[*_prep_stages(BAD_REVIEW_INPUTS, medians),
                                           RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight",
             numTrees=100, maxDepth=5, minInstancesPerNode=20, featureSubsetStrategy="0.5",
@@ -133,7 +145,8 @@ def train_bad_review_models(spark: SparkSession, features: DataFrame, model_dir:
     n_train, n_test = train.count(), test.count()
     rows = []
     try:
-        for name, pipeline in bad_review_pipelines(seed).items():
+        medians = input_medians(train, BAD_REVIEW_INPUTS)
+        for name, pipeline in bad_review_pipelines(medians, seed).items():
             model = pipeline.fit(train)
             model.write().overwrite().save(f"{model_dir}/{name}")
             auc, recall = classifier_metrics(model.transform(test))
@@ -162,7 +175,8 @@ def late_delivery_drivers(spark: SparkSession, features: DataFrame, model_path:
     """Fit and save a forest on ``is_late`` from pre-delivery inputs; rank its inputs."""
     examples = with_class_weights(labelled(with_pre_delivery_columns(features), "is_late"),
                                   "label")
-    pipeline = Pipeline(stages=[*_prep_stages(LATE_INPUTS, LATE_CATEGORIES),
+    medians = input_medians(examples, LATE_INPUTS)
+    pipeline = Pipeline(stages=[*_prep_stages(LATE_INPUTS, medians, LATE_CATEGORIES),
                                 RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         numTrees=100, maxDepth=6, minInstancesPerNode=20, maxBins=64, seed=seed)])
