@@ -153,6 +153,20 @@ def master_build_report(tables: dict[str, DataFrame]) -> DataFrame:
     return diagnostics.unionByName(checks)
 
 
+def expected_master_rows(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row, ``rows``: how many rows the order master must have.
+
+    Each cleaned order row contributes one row per review of its order, or one
+    row when it has none. Computed from two tables only, it checks a written
+    master without rebuilding it.
+    """
+    per_order = (reviews.where(F.col("order_id").isNotNull()).groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("reviews")))
+    return (delivered_orders(orders).select("order_id").join(per_order, "order_id", "left")
+            .agg(F.coalesce(F.sum(F.greatest(F.coalesce("reviews", F.lit(0)), F.lit(1))),
+                            F.lit(0)).cast("bigint").alias("rows")))
+
+
 def master_null_profile(master: DataFrame) -> DataFrame:
     """Null percentage per master column, largest first: ``column_name, pct``.
 

@@ -95,10 +95,10 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
 
     Reports the cleaning diagnostics and the five stage checks in one small
     action (raising on a failed check when ``strict``), writes the master
-    (replacing any table at ``out_path``) while observing its row count,
-    reloads it and confirms its shape. Returns the frames ``master`` (the
-    written table), ``report`` (diagnostics and checks), ``write`` and
-    ``roundtrip``.
+    (replacing any table at ``out_path``), reloads it and confirms its column
+    set and its row count against the count implied by the orders and
+    reviews. Returns the frames ``master`` (the written table), ``report``
+    (diagnostics and checks), ``write`` and ``roundtrip``.
     """
     tables = _tables(spark, source_dir)
     out_path = out_path or os.path.join(fresh_work_dir(spark, "order_master"), "master")
@@ -111,8 +111,12 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
         raise ValueError("stage checks failed: " + ", ".join(failed))
     master = prepare.order_master(tables)
     written = write_table(master, out_path)
-    n_written = written.select("n_rows").first()[0]
-    roundtrip = verify_roundtrip(master, out_path, expected_rows=n_written)
+    expected = quality.expected_master_rows(tables["shop_orders"], tables["order_reviews"])
+    roundtrip = verify_roundtrip(master, out_path, expected_rows=expected.first()[0])
+    check = roundtrip.first()
+    log.info("order master written: %s", check.asDict())
+    if strict and not check.matches:
+        raise ValueError(f"written master does not match: {check.asDict()}")
     return {"master": read_table(spark, out_path), "report": report,
             "write": written, "roundtrip": roundtrip}
 

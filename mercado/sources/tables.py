@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercado.sources.schemas import ORDERED_TABLES, ORDINAL, SCHEMAS, TABLE_NAMES
@@ -112,19 +112,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite a Parquet table and report ``n_rows`` and ``size_bytes``.
 
-    The row count is observed while the rows are written (no second pass over
-    the input) and the size comes from a listing of the written data files.
+    Both come from the written files: the row count from a column-free scan of
+    the new table and the size from a listing of its data files, so the input
+    is never computed twice.
     """
     spark = df.sparkSession
-    seen = Observation("written")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.parquet").load(path)
              .agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("size_bytes")))
-    return files.select(F.lit(seen.get["rows"]).cast("bigint").alias("n_rows"), "size_bytes")
+    rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows.select("n_rows", files.scalar().alias("size_bytes"))
 
 
 def verify_roundtrip(df: DataFrame, path: str, expected_rows: int | None = None) -> DataFrame:
@@ -132,8 +133,8 @@ def verify_roundtrip(df: DataFrame, path: str, expected_rows: int | None = None)
 
     Returns ``n_rows, n_cols, matches``: the reloaded row and column counts and
     whether both, and the column names and types, equal the original's.
-    ``expected_rows`` (for example from :func:`write_table`) spares counting
-    ``df`` again.
+    ``expected_rows``, when the caller knows it from elsewhere, spares
+    computing ``df`` a second time.
     """
     spark = df.sparkSession
     back = spark.read.parquet(path)
