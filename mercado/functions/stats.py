@@ -18,22 +18,32 @@ from mercado.functions.expressions import col_
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def summary_stats(df: DataFrame, value: Column | str, **extra: Column) -> DataFrame:
+def summary_stats(df: DataFrame, value: Column | str, approx: bool = False,
+                  **extra: Column) -> DataFrame:
     """One row: ``count, mean, std, min, p25, p50, p75, max`` of non-null values.
 
-    ``std`` is the sample deviation (n - 1); quartiles interpolate linearly.
+    ``std`` is the sample deviation (n - 1). Quartiles interpolate linearly
+    between sorted values and are exact: the values are first collapsed to
+    one row per distinct value with its count (a distributed aggregation), and
+    the quartiles are taken over that table, so the final step holds distinct
+    values, not rows. For a measure with very many distinct values,
+    ``approx=True`` uses a bounded sketch instead (rank error 1/10,000).
     Keyword ``extra`` aggregates over the value column ``v`` are appended as
-    further columns, computed in the same pass.
+    further columns, computed in the same pass as the moments.
     """
     v = col_(value).cast("double")
-    return (df.select(v.alias("v")).where(F.col("v").isNotNull())
-            .agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
-                 F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                 F.percentile("v", QUARTILES).alias("q"), F.max("v").alias("max"),
-                 *[agg.alias(name) for name, agg in extra.items()])
-            .select("count", "mean", "std", "min",
-                    F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                    F.col("q")[2].alias("p75"), "max", *extra))
+    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    moments = values.agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+                         F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                         F.max("v").alias("max"),
+                         *[agg.alias(name) for name, agg in extra.items()])
+    if approx:
+        q = values.agg(F.percentile_approx("v", QUARTILES, 10_000)).scalar()
+    else:
+        counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        q = counts.agg(F.percentile("v", QUARTILES, F.col("c"))).scalar()
+    return moments.select("count", "mean", "std", "min",
+                          q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), "max", *extra)
 
 
 def value_counts(df: DataFrame, key: Column | str, name: str | None = None,

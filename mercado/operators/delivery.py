@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercado.functions.expressions import share
 from mercado.functions.stats import histogram, summary_stats, top_k
+from mercado.operators.prepare import delivered_orders
 
 
 def late_delivery_rate(lines: DataFrame) -> DataFrame:
@@ -67,3 +68,41 @@ def approx_delay_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"),
                     F.col("q")[2].cast("bigint").alias("p99")))
+
+
+def _days_between(later: str, earlier: str):
+    micros = F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
+    return micros / F.lit(86_400_000_000.0)
+
+
+def delivery_leg_stats(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where delivery time goes, per customer state, over cleaned delivered orders.
+
+    One row per non-null customer state: ``n_orders`` (cleaned order rows) and
+    the mean fractional days of each leg — purchase to approval, approval to
+    carrier, carrier to customer — and of the promised lead time (purchase to
+    estimate) and the delay against it. Each mean skips rows where either end
+    of its leg is missing.
+    """
+    legs = (delivered_orders(orders)
+            .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+            .where(F.col("customer_state").isNotNull())
+            .select("customer_state",
+                    _days_between("order_approved_at", "order_purchase_timestamp")
+                    .alias("approval"),
+                    _days_between("order_delivered_carrier_date", "order_approved_at")
+                    .alias("handoff"),
+                    _days_between("order_delivered_customer_date", "order_delivered_carrier_date")
+                    .alias("transit"),
+                    _days_between("order_estimated_delivery_date", "order_purchase_timestamp")
+                    .alias("promised"),
+                    _days_between("order_delivered_customer_date",
+                                  "order_estimated_delivery_date").alias("delay")))
+    return (legs.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.avg("approval").alias("avg_approval_days"),
+                 F.avg("handoff").alias("avg_handoff_days"),
+                 F.avg("transit").alias("avg_transit_days"),
+                 F.avg("promised").alias("avg_promised_days"),
+                 F.avg("delay").alias("avg_delay_days"))
+            .orderBy("customer_state"))

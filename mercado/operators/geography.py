@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.stats import value_counts
-from mercado.operators.prepare import zip_centroids
+from mercado.operators.prepare import delivered_orders, zip_centroids
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
                     "customer_city", "customer_state"]
@@ -63,3 +63,37 @@ def approx_distinct_buyers_by_state(customers: DataFrame, rsd: float = 0.01) ->
             .groupBy("customer_state")
             .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("distinct_buyers"),
                  F.count(F.lit(1)).alias("n_customer_ids")))
+
+
+def repeat_buyer_share(orders: DataFrame, customers: DataFrame, payment_totals: DataFrame
+                       ) -> DataFrame:
+    """How much of each state's delivered business comes from returning buyers.
+
+    Over cleaned delivered orders (each order id once), grouped by the
+    customer state of the order: ``n_buyers`` (distinct persons),
+    ``repeat_buyers`` (persons with two or more orders there),
+    ``repeat_share`` of buyers, and ``repeat_revenue_share``, the share of paid
+    value from repeat buyers' orders (null when the state has no paid value).
+    Persons are grouped by (state, person) first, so a frequent buyer is one
+    small group, never a hot key.
+    """
+    per_order = (delivered_orders(orders).select("order_id", "customer_id").distinct()
+                 .join(customers.select("customer_id", "customer_unique_id", "customer_state"),
+                       "customer_id")
+                 .where(F.col("customer_state").isNotNull()
+                        & F.col("customer_unique_id").isNotNull())
+                 .join(payment_totals.select("order_id", "payment_value"), "order_id", "left"))
+    per_person = (per_order.groupBy("customer_state", "customer_unique_id")
+                  .agg(F.count_distinct("order_id").alias("orders"),
+                       F.coalesce(F.sum("payment_value"), F.lit(0.0)).alias("value")))
+    repeat = F.col("orders") >= 2
+    return (per_person.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("n_buyers"),
+                 F.count_if(repeat).alias("repeat_buyers"),
+                 F.sum("value").alias("value"),
+                 F.sum(F.when(repeat, F.col("value")).otherwise(0.0)).alias("repeat_value"))
+            .select("customer_state", "n_buyers", "repeat_buyers",
+                    (F.col("repeat_buyers") / F.col("n_buyers")).alias("repeat_share"),
+                    F.when(F.col("value") > 0, F.col("repeat_value") / F.col("value"))
+                    .alias("repeat_revenue_share"))
+            .orderBy("customer_state"))

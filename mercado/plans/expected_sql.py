@@ -376,6 +376,42 @@ WHERE payment_type = 'credit_card' AND payment_installments IS NOT NULL GROUP BY
     "average_installments": """
 SELECT avg(payment_installments) AS avg_installments FROM order_payments
 WHERE payment_type = 'credit_card'""",
+    "delivery_leg_stats": """
+SELECT c.customer_state, count(*) AS n_orders,
+       avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) / 86400000000.0)
+         AS avg_approval_days,
+       avg(date_diff('microsecond', o.order_approved_at, o.order_delivered_carrier_date) / 86400000000.0)
+         AS avg_handoff_days,
+       avg(date_diff('microsecond', o.order_delivered_carrier_date, o.order_delivered_customer_date)
+           / 86400000000.0) AS avg_transit_days,
+       avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_estimated_delivery_date)
+           / 86400000000.0) AS avg_promised_days,
+       avg(date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date)
+           / 86400000000.0) AS avg_delay_days
+FROM shop_orders o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+  AND o.order_estimated_delivery_date IS NOT NULL AND c.customer_state IS NOT NULL
+GROUP BY 1""",
+    "repeat_buyer_share": _with(TOTALS_CTES + """,
+per_order AS (
+  SELECT DISTINCT o.order_id, o.customer_id FROM shop_orders o
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL),
+joined AS (
+  SELECT c.customer_state, c.customer_unique_id, p.order_id, pt.payment_value
+  FROM per_order p JOIN shop_customers c ON c.customer_id = p.customer_id
+  LEFT JOIN payment_totals pt ON pt.order_id = p.order_id
+  WHERE c.customer_state IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+per_person AS (
+  SELECT customer_state, customer_unique_id, count(DISTINCT order_id) AS orders,
+         coalesce(sum(payment_value), 0.0) AS value
+  FROM joined GROUP BY 1, 2)""", """
+SELECT customer_state, count(*) AS n_buyers, count(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_share,
+       CASE WHEN sum(value) > 0
+            THEN sum(CASE WHEN orders >= 2 THEN value ELSE 0.0 END) / sum(value) END
+         AS repeat_revenue_share
+FROM per_person GROUP BY 1"""),
     # geography
     "zip_prefix_count": """
 SELECT count(DISTINCT geolocation_zip_code_prefix) AS n_prefixes FROM geolocation""",

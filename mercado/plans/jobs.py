@@ -251,6 +251,11 @@ def delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delay_histogram(_lines(spark, source_dir))
 
 
+def delivery_leg_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, ["shop_orders", "shop_customers"])
+    return delivery.delivery_leg_stats(t["shop_orders"], t["shop_customers"])
+
+
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.approx_delay_quantiles(_lines(spark, source_dir))
 
@@ -342,6 +347,12 @@ def customer_density_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     return geography.customer_density_grid(customer_locations(spark, source_dir))
 
 
+def repeat_buyer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, ["shop_orders", "shop_customers", "order_payments"])
+    return geography.repeat_buyer_share(t["shop_orders"], t["shop_customers"],
+                                        prepare.order_payment_totals(t["order_payments"]))
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return geography.approx_distinct_buyers_by_state(_customers(spark, source_dir))
 
