@@ -23,27 +23,26 @@ def summary_stats(df: DataFrame, value: Column | str, approx: bool = False,
     """One row: ``count, mean, std, min, p25, p50, p75, max`` of non-null values.
 
     ``std`` is the sample deviation (n - 1). Quartiles interpolate linearly
-    between sorted values and are exact: the values are first collapsed to
-    one row per distinct value with its count (a distributed aggregation), and
-    the quartiles are taken over that table, so the final step holds distinct
-    values, not rows. For a measure with very many distinct values,
-    ``approx=True`` uses a bounded sketch instead (rank error 1/10,000).
-    Keyword ``extra`` aggregates over the value column ``v`` are appended as
-    further columns, computed in the same pass as the moments.
+    between sorted values and are exact: Spark's ``percentile`` keeps one
+    count per distinct value, merged map-side before the single final step,
+    which suits measures with a bounded number of distinct values (whole days,
+    whole seconds). For a measure with very many distinct values,
+    ``approx=True`` uses a fixed-size sketch instead (rank error 1/10,000).
+    Everything, including keyword ``extra`` aggregates over the value column
+    ``v``, is computed in one pass.
     """
     v = col_(value).cast("double")
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    moments = values.agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
-                         F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                         F.max("v").alias("max"),
-                         *[agg.alias(name) for name, agg in extra.items()])
-    if approx:
-        q = values.agg(F.percentile_approx("v", QUARTILES, 10_000)).scalar()
-    else:
-        counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        q = counts.agg(F.percentile("v", QUARTILES, F.col("c"))).scalar()
-    return moments.select("count", "mean", "std", "min",
-                          q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), "max", *extra)
+    quartiles = F.percentile_approx("v", QUARTILES, 10_000) if approx else \
+        F.percentile("v", QUARTILES)
+    return (df.select(v.alias("v")).where(F.col("v").isNotNull())
+            .agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+                 F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                 quartiles.alias("q"), F.max("v").alias("max"),
+                 *[agg.alias(name) for name, agg in extra.items()])
+            .select("count", "mean", "std", "min",
+                    F.col("q")[0].cast("double").alias("p25"),
+                    F.col("q")[1].cast("double").alias("p50"),
+                    F.col("q")[2].cast("double").alias("p75"), "max", *extra))
 
 
 def value_counts(df: DataFrame, key: Column | str, name: str | None = None,
@@ -94,6 +93,10 @@ def histogram(df: DataFrame, value: str, bins: int, clip: tuple[float, float] |
     ``[lower, upper)``, the last closed at ``hi``; a constant column is widened
     to ``[lo - 0.5, hi + 0.5]``. Output: ``bin, lower, upper, n``; no rows when
     there are no values. The sum of ``n`` is the number of non-null values.
+
+    The input is collapsed to one row per distinct value with its count; the
+    observed range is one small aggregate over that table, fetched as two
+    numbers before the bins are counted.
     """
     spark = df.sparkSession
     v = F.col(value).cast("double")
@@ -101,21 +104,22 @@ def histogram(df: DataFrame, value: str, bins: int, clip: tuple[float, float] |
         v = F.least(F.greatest(v, F.lit(float(clip[0]))), F.lit(float(clip[1])))
     counts = (df.where(F.col(value).isNotNull()).select(v.alias("v"))
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    # One scalar subquery for both bounds, evaluated once.
-    bounds = counts.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
-    n_bins = F.lit(bins)
+    lo, hi = counts.agg(F.min("v"), F.max("v")).first()
+    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None:
+        return frame.select("bin", F.lit(None).cast("double").alias("lower"),
+                            F.lit(None).cast("double").alias("upper"),
+                            F.lit(0).cast("bigint").alias("n")).limit(0)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    lo_, span, n_bins = F.lit(float(lo)), F.lit(float(hi - lo)), F.lit(bins)
     binned = (counts.select(
-        F.least(F.floor((F.col("v") - lo) * n_bins / (hi - lo)) + 1, n_bins).cast("int").alias("bin"),
+        F.least(F.floor((F.col("v") - lo_) * n_bins / span) + 1, n_bins).cast("int").alias("bin"),
         "c").groupBy("bin").agg(F.sum("c").alias("n")))
-    frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(binned, "bin", "left")
-            .where(lo0.isNotNull())
             .select("bin",
-                    (lo + (F.col("bin") - 1) * (hi - lo) / n_bins).alias("lower"),
-                    (lo + F.col("bin") * (hi - lo) / n_bins).alias("upper"),
+                    (lo_ + (F.col("bin") - 1) * span / n_bins).alias("lower"),
+                    (lo_ + F.col("bin") * span / n_bins).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
             .orderBy("bin"))
 

@@ -87,10 +87,12 @@ def _prep_stages(inputs: list[str], medians: dict[str, float],
 
 def with_class_weights(df: DataFrame, label: str) -> DataFrame:
     """Add ``weight``: inverse class frequency, so both classes weigh the same in total."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos"))
-    n, pos = stats.select("n").scalar(), stats.select("pos").scalar()
+    n, pos = df.agg(F.count(F.lit(1)), F.sum(F.col(label))).first()
+    pos = pos or 0.0
     neg = n - pos
-    return df.withColumn("weight", F.when(F.col(label) == 1, n / (2 * pos)).otherwise(n / (2 * neg)))
+    w_pos = n / (2 * pos) if pos else 1.0
+    w_neg = n / (2 * neg) if neg else 1.0
+    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)))
 
 
 def labelled(features: DataFrame, label_col: str) -> DataFrame:
