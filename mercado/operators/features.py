@@ -27,6 +27,10 @@ from mercado.operators.prepare import MASTER_COLUMNS, with_delivery_delay
 
 HISTORY_COLUMNS = ["seller_prior_orders", "seller_avg_score", "seller_late_rate"]
 
+# Master columns the seller history reads.
+HISTORY_INPUTS = ["order_id", "seller_id", "order_purchase_timestamp",
+                  "order_delivered_customer_date", "order_estimated_delivery_date", "review_score"]
+
 FEATURE_COLUMNS = [
     *MASTER_COLUMNS,
     "delivery_delay_days", "is_late", "approval_minutes",
@@ -110,10 +114,7 @@ def with_seller_history(master: DataFrame) -> DataFrame:
 
 def seller_history(master: DataFrame) -> DataFrame:
     """Per master row: ``order_id, seller_id, order_purchase_timestamp`` and the history."""
-    slim = master.select("order_id", "seller_id", "order_purchase_timestamp",
-                         "order_delivered_customer_date", "order_estimated_delivery_date",
-                         "review_score")
-    return with_seller_history(slim).select(
+    return with_seller_history(master.select(*HISTORY_INPUTS)).select(
         "order_id", "seller_id", "order_purchase_timestamp", *HISTORY_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from mercado.operators import (
     quality,
     reviews,
 )
-from mercado.session import apply_session_conf, fresh_work_dir
+from mercado.session import apply_session_conf, fresh_work_dir, work_dir
 from mercado.sources.schemas import TABLE_NAMES
 from mercado.sources.tables import (
     ingest_raw_tables as _ingest,
@@ -138,7 +138,16 @@ def build_order_features(spark: SparkSession, source_dir: str, out_dir: str | No
 
 
 def seller_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.seller_history(prepare.order_master(_tables(spark, source_dir)))
+    """Each master row's seller record before its purchase.
+
+    The master's few needed columns are checkpointed to the shared checkpoint
+    folder first, because the history reads them three times (events, probes
+    and the rows it answers) and the nine-table join should run once.
+    """
+    work_dir(spark)
+    master = (prepare.order_master(_tables(spark, source_dir))
+              .select(*features.HISTORY_INPUTS).checkpoint())
+    return features.seller_history(master)
 
 
 # ---------------------------------------------------------------- cleaning steps
