@@ -120,6 +120,22 @@ def bad_review_pipelines(medians: dict[str, float], seed: int = SEED) -> dict[st
     }
 
 
+def _fit_bad_review(features: DataFrame, name: str, seed: int) -> PipelineModel:
+    examples = with_class_weights(labelled(features, "is_bad_review"), "label")
+    medians = input_medians(examples, BAD_REVIEW_INPUTS)
+    return bad_review_pipelines(medians, seed)[name].fit(examples)
+
+
+def bad_review_logistic(features: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Fit the bad-review logistic regression on every reviewed feature row."""
+    return _fit_bad_review(features, "logistic_regression", seed)
+
+
+def bad_review_forest(features: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Fit the bad-review random forest on every reviewed feature row."""
+    return _fit_bad_review(features, "random_forest", seed)
+
+
 def bad_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p_bad", vector_to_array("probability")[1])
 

@@ -83,3 +83,10 @@ def test_reloaded_model_scores_identically(spark, planted):
     assert len(first) == planted.count()
     assert all(0.0 <= r.probability <= 1.0 for r in first)
     assert all(r.prediction == int(r.probability > 0.5) for r in first)
+
+
+def test_single_model_fits_score_every_row(spark, planted):
+    for fit in (models.bad_review_logistic, models.bad_review_forest):
+        scored = models.bad_probability(fit(planted).transform(planted))
+        assert scored.count() == planted.count()
+        assert scored.where("p_bad < 0 OR p_bad > 1 OR p_bad IS NULL").count() == 0
