@@ -143,16 +143,19 @@ def with_delivery_delay(df: DataFrame) -> DataFrame:
             .withColumn("is_late", known_true(F.col("delivery_delay_days") > 0)))
 
 
-def order_master(tables: dict[str, DataFrame]) -> DataFrame:
+def order_master(tables: dict[str, DataFrame], item_totals: DataFrame | None = None,
+                 payment_totals: DataFrame | None = None) -> DataFrame:
     """The order-level analysis table of 29 columns (see ``MASTER_COLUMNS``).
 
     One row per cleaned order and review; an order without reviews appears
     once. The whole order's money and review go with the seller and product of
-    its first item.
+    its first item. Per-order totals already computed (and perhaps persisted)
+    by the caller can be passed in instead of being aggregated again.
     """
     orders = delivered_orders(tables["shop_orders"]).select(*ORDER_COLUMNS)
-    items = order_item_totals(tables["order_items"])
-    payments = order_payment_totals(tables["order_payments"])
+    items = item_totals if item_totals is not None else order_item_totals(tables["order_items"])
+    payments = payment_totals if payment_totals is not None else \
+        order_payment_totals(tables["order_payments"])
     reviews = (label_reviews(tables["order_reviews"])
                .select("order_id", "review_score", "review_comment_message", "is_bad_review"))
     customers = tables["shop_customers"].select(

@@ -136,20 +136,24 @@ def validate_stages(orders: DataFrame, payment_totals: DataFrame, item_totals: D
     return checks
 
 
-def master_build_report(tables: dict[str, DataFrame]) -> DataFrame:
+def master_build_report(tables: dict[str, DataFrame], item_totals: DataFrame | None = None,
+                        payment_totals: DataFrame | None = None) -> DataFrame:
     """Cleaning diagnostics and stage checks in one frame: ``check_name, violations, passed``.
 
     The two diagnostics (``dropped_rows``, ``approved_before_purchase``) are
     counts, not checks, so their ``passed`` is null.
     """
+    if item_totals is None:
+        item_totals = order_item_totals(tables["order_items"])
+    if payment_totals is None:
+        payment_totals = order_payment_totals(tables["order_payments"])
     orders = tables["shop_orders"]
     diagnostics = cleaning_diagnostics(orders).selectExpr(
         "inline(array(named_struct('check_name', 'dropped_rows', 'violations', dropped_rows, "
         "'passed', CAST(NULL AS BOOLEAN)), named_struct('check_name', "
         "'approved_before_purchase', 'violations', approved_before_purchase, "
         "'passed', CAST(NULL AS BOOLEAN))))")
-    checks = validate_stages(orders, order_payment_totals(tables["order_payments"]),
-                             order_item_totals(tables["order_items"]))
+    checks = validate_stages(orders, payment_totals, item_totals)
     return diagnostics.unionByName(checks)
 
 

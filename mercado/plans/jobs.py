@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,13 +70,26 @@ def _tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataF
     return {t: known[t] for t in wanted}
 
 
+def _derived(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+    known = _HANDLES.setdefault((spark, source_dir), {})
+    if name not in known:
+        known[name] = build()
+    return known[name]
+
+
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.delivery_lines(_tables(spark, source_dir, DELIVERY_TABLES))
+    return _derived(spark, source_dir, "__delivery_lines", lambda: prepare.delivery_lines(
+        _tables(spark, source_dir, DELIVERY_TABLES)))
 
 
 def delivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Master rows with delay columns: what the KPI reports aggregate."""
-    return prepare.with_delivery_delay(prepare.order_master(_tables(spark, source_dir)))
+    """Master rows with delay columns: what the KPI reports aggregate.
+
+    The plan (not its data) is kept with the folder's table handles, so the
+    reports of one session share one analysed master plan.
+    """
+    return _derived(spark, source_dir, "__delivered_rows", lambda: prepare.with_delivery_delay(
+        prepare.order_master(_tables(spark, source_dir))))
 
 
 # ---------------------------------------------------------------- ingest and build
@@ -102,15 +116,25 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
     """
     tables = _tables(spark, source_dir)
     out_path = out_path or os.path.join(fresh_work_dir(spark, "order_master"), "master")
-    report = quality.master_build_report(tables)
-    rows = report.collect()
-    for row in rows:
-        log.info("order master check: %s", row.asDict())
-    failed = [r.check_name for r in rows if r.passed is False]
-    if strict and failed:
-        raise ValueError("stage checks failed: " + ", ".join(failed))
-    master = prepare.order_master(tables)
-    written = write_table(master, out_path)
+    # The per-order totals feed both the stage checks and the master join;
+    # kept (memory, then disk) between the two actions instead of aggregated twice.
+    item_totals = prepare.order_item_totals(tables["order_items"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    payment_totals = prepare.order_payment_totals(tables["order_payments"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = quality.master_build_report(tables, item_totals, payment_totals)
+        rows = report.collect()
+        for row in rows:
+            log.info("order master check: %s", row.asDict())
+        failed = [r.check_name for r in rows if r.passed is False]
+        if strict and failed:
+            raise ValueError("stage checks failed: " + ", ".join(failed))
+        master = prepare.order_master(tables, item_totals, payment_totals)
+        written = write_table(master, out_path)
+    finally:
+        item_totals.unpersist()
+        payment_totals.unpersist()
     expected = quality.expected_master_rows(tables["shop_orders"], tables["order_reviews"])
     roundtrip = verify_roundtrip(master, out_path, expected_rows=expected.first()[0])
     check = roundtrip.first()
