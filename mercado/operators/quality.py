@@ -113,22 +113,23 @@ def validate_stages(orders: DataFrame, payment_totals: DataFrame, item_totals: D
                     strict: bool = False) -> DataFrame:
     """Five integrity checks before the master join: ``check_name, violations, passed``.
 
-    With ``strict`` the checks run at once and a failure raises ``ValueError``.
+    The two date checks come from one aggregate over the cleaned orders; each
+    uniqueness check is a grouped count on ``order_id``. With ``strict`` the
+    checks run at once and a failure raises ``ValueError``.
     """
     cleaned = delivered_orders(orders)
-    checks = _union_all([
-        cleaned.agg(F.count_if(F.col("order_delivered_customer_date").isNull()).alias("v"))
-        .select(F.lit("delivered_date_present").alias("check_name"), "v"),
-        cleaned.agg(F.count_if(F.col("order_estimated_delivery_date").isNull()).alias("v"))
-        .select(F.lit("estimated_date_present").alias("check_name"), "v"),
-        duplicate_count(cleaned, "order_id").select(F.lit("orders_unique"), "duplicates")
-        .toDF("check_name", "v"),
-        duplicate_count(payment_totals, "order_id").select(F.lit("payments_unique"), "duplicates")
-        .toDF("check_name", "v"),
-        duplicate_count(item_totals, "order_id").select(F.lit("items_unique"), "duplicates")
-        .toDF("check_name", "v"),
-    ]).select("check_name", F.col("v").cast("bigint").alias("violations"),
-              (F.col("v") == 0).alias("passed"))
+    dates = cleaned.selectExpr(
+        "count_if(order_delivered_customer_date IS NULL) AS d",
+        "count_if(order_estimated_delivery_date IS NULL) AS e",
+    ).selectExpr("inline(array(named_struct('check_name', 'delivered_date_present', 'v', d), "
+                 "named_struct('check_name', 'estimated_date_present', 'v', e)))")
+    unique = [duplicate_count(df, "order_id").selectExpr(f"'{name}' AS check_name",
+                                                        "duplicates AS v")
+              for name, df in (("orders_unique", cleaned), ("payments_unique", payment_totals),
+                               ("items_unique", item_totals))]
+    checks = _union_all([dates, *unique]).select(
+        "check_name", F.col("v").cast("bigint").alias("violations"),
+        (F.col("v") == 0).alias("passed"))
     if strict:
         failed = checks.where(~F.col("passed")).select("check_name").limit(5).collect()
         if failed:
