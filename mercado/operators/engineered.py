@@ -7,9 +7,9 @@ the buyer's repeat history and product dimensions: 38 numeric features per
 row, next to ``order_id`` and the labels ``is_bad_review`` and
 ``review_score``.
 
-Lookups are joined on bounded or unique keys: zip centroids (one row per
-five-digit prefix) are broadcast; products and customers are unique per key;
-the earliest shipping limit is aggregated per order before its join.
+Lookups are joined on unique keys (zip centroids, products, customers) and
+broadcast by Spark only when their measured size allows; the earliest
+shipping limit is aggregated per order before its join.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def engineered_feature_table(features: DataFrame, tables: dict[str, DataFrame])
     rows = (features.join(limits, "order_id", "left")
             .join(persons, "customer_id", "left")
             .join(products, "product_id", "left")
-            .join(F.broadcast(centroids), "seller_zip_code_prefix", "left"))
+            .join(centroids, "seller_zip_code_prefix", "left"))
 
     orders_of_person = (rows.select("customer_unique_id", "order_id",
                                     F.col("order_purchase_timestamp").alias("ts"))

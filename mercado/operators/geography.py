@@ -33,12 +33,14 @@ def customer_locations(customers: DataFrame, geolocation: DataFrame) -> DataFram
     """Every customer with the centroid of its zip prefix (nulls when none).
 
     Output: the five customer columns, then ``zip_prefix, lat, lng, state``.
-    The centroid table has at most one row per five-digit prefix, so it is
-    broadcast and a hot prefix causes no skew.
+    The centroid table has one row per prefix; Spark broadcasts it when its
+    measured size is under the broadcast threshold (a hot prefix then causes no
+    skew) and otherwise shuffles, with adaptive execution splitting the hot
+    prefix's partition.
     """
     centroids = zip_centroids(geolocation)
     return (customers.select(*CUSTOMER_COLUMNS)
-            .join(F.broadcast(centroids),
+            .join(centroids,
                   F.col("customer_zip_code_prefix") == centroids["zip_prefix"], "left")
             .select(*CUSTOMER_COLUMNS, "zip_prefix", "lat", "lng", "state"))
 

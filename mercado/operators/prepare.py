@@ -8,11 +8,12 @@ centroid. All joins are left outer and null keys match nothing.
 Plan notes. The three ``order_id`` joins are written next to each other so
 they share one hash partitioning on ``order_id``. Item and payment totals are
 aggregated before the join, with map-side partial aggregation, so a hot order
-or seller never reaches a reducer as raw rows. The category table has a fixed
-size and the zip-centroid table at most one row per zip prefix (five digits),
-so both are broadcast; the seller, product and customer lookups are left to
-adaptive execution, which broadcasts them when small and splits a hot seller's
-partition when they are not.
+or seller never reaches a reducer as raw rows. No broadcast is forced: each
+lookup (customers, sellers, products, categories, zip centroids) is broadcast
+by Spark only when its measured size is under the broadcast threshold, checked
+when planning and again at run time by adaptive execution; larger lookups are
+shuffled, and adaptive execution splits the partition of a hot seller or zip
+prefix.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def translated_products(products: DataFrame, category_translation: DataFrame) ->
 
     Output: ``product_id, product_category_name, product_category_name_english,
     product_weight_g``. Matching is exact. The translation table has one row per
-    category and a fixed size, so it is broadcast.
+    category; Spark broadcasts it when its measured size allows.
     """
     names = category_translation.select("product_category_name", "product_category_name_english")
     return (products.select(
@@ -79,7 +80,7 @@ def translated_products(products: DataFrame, category_translation: DataFrame) ->
                 F.coalesce(F.col("product_category_name"), F.lit("unknown"))
                 .alias("product_category_name"),
                 "product_weight_g")
-            .join(F.broadcast(names), "product_category_name", "left")
+            .join(names, "product_category_name", "left")
             .select("product_id", "product_category_name",
                     F.coalesce(F.col("product_category_name_english"), F.lit("unknown"))
                     .alias("product_category_name_english"),
@@ -173,7 +174,7 @@ def order_master(tables: dict[str, DataFrame], item_totals: DataFrame | None = N
               .join(customers, "customer_id", "left")
               .join(sellers, "seller_id", "left")
               .join(products, "product_id", "left")
-              .join(F.broadcast(centroids), "customer_zip_code_prefix", "left"))
+              .join(centroids, "customer_zip_code_prefix", "left"))
     return master.select(*MASTER_COLUMNS)
 
 
