@@ -55,7 +55,7 @@ def late_rate_by_state(rows: DataFrame) -> DataFrame:
     Output: ``customer_state, late_rate, order_count, overall_late_rate``. The
     overall rate covers all rows, null states included. Rows are grouped once,
     the null state kept; the overall rate is a window total over that grouped
-    result, which has at most one row per two-letter state code.
+    result (one row per state), so its cost follows the output, not the rows.
     """
     per_state = (rows.groupBy("customer_state")
                  .agg(F.count_if(F.col("is_late")).alias("late"),
