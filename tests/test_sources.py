@@ -87,3 +87,22 @@ def test_ingest_keeps_every_row_in_input_order(spark, small_dir):
     original = spark.read.parquet(os.path.join(small_dir, "shop_orders.parquet")) \
         .select("order_id").collect()
     assert rows == original
+
+
+def test_parse_timestamps_reads_wall_clock_and_rejects_garbage(spark):
+    from mercado.sources.tables import parse_timestamps
+
+    good = spark.createDataFrame([("2017-10-15 00:30:00",), (None,)], "t string")
+    rows = parse_timestamps(good, ["t"]).collect()
+    assert rows[0].t.isoformat() == "2017-10-15T00:30:00" and rows[1].t is None
+    bad = spark.createDataFrame([("not a time",)], "t string")
+    with pytest.raises(Exception):
+        parse_timestamps(bad, ["t"]).collect()
+
+
+def test_partitioned_write_reports_every_row(spark):
+    df = spark.range(100).selectExpr("id", "CAST(id % 4 AS INT) AS part")
+    path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
+    written = write_table(df, path, partition_by=["part"]).first()
+    assert written.n_rows == 100
+    assert spark.read.parquet(path).where("part = 1").count() == 25
