@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercado.functions.stats import value_counts
 from mercado.operators.prepare import delivered_orders, zip_centroids
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
