@@ -22,11 +22,16 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
     return value_counts(orders, "order_status").orderBy(F.col("n").desc(), "order_status")
 
 
-def approval_time_stats(orders: DataFrame) -> DataFrame:
-    """Summary of fractional minutes from purchase to approval, plus ``n_negative``."""
+def approval_time_stats(orders: DataFrame, approx: bool = False) -> DataFrame:
+    """Summary of fractional minutes from purchase to approval, plus ``n_negative``.
+
+    Quartiles are exact by default; ``approx=True`` trades exactness for a
+    fixed-size sketch when there are very many distinct durations.
+    """
     minutes = (orders.select(minutes_between("order_approved_at", "order_purchase_timestamp")
                              .alias("minutes")).where(F.col("minutes").isNotNull()))
-    return summary_stats(minutes, "minutes", n_negative=F.count_if(F.col("v") < 0))
+    return summary_stats(minutes, "minutes", approx=approx,
+                         n_negative=F.count_if(F.col("v") < 0))
 
 
 def orders_by_weekday(orders: DataFrame) -> DataFrame:
