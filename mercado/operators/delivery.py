@@ -106,3 +106,36 @@ def delivery_leg_stats(orders: DataFrame, customers: DataFrame) -> DataFrame:
                  F.avg("promised").alias("avg_promised_days"),
                  F.avg("delay").alias("avg_delay_days"))
             .orderBy("customer_state"))
+
+
+def delivery_leg_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exact quartiles of each delivery leg per customer state.
+
+    Long format, one row per (state, leg) with at least one known duration:
+    ``customer_state, leg, n, p25, p50, p75`` in fractional days, over cleaned
+    delivered orders. Legs are ``approval``, ``handoff``, ``transit``,
+    ``promised`` and ``delay`` as in :func:`delivery_leg_stats`; skewed legs
+    are better read from their quartiles than from their means.
+    """
+    legs = (delivered_orders(orders)
+            .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+            .where(F.col("customer_state").isNotNull())
+            .select("customer_state", F.inline(F.array(*[
+                F.struct(F.lit(name).alias("leg"), _days_between(later, earlier).alias("days"))
+                for name, later, earlier in LEGS]))))
+    q = F.percentile("days", [0.25, 0.5, 0.75])
+    return (legs.where(F.col("days").isNotNull()).groupBy("customer_state", "leg")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("customer_state", "leg", "n", F.col("q")[0].alias("p25"),
+                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+            .orderBy("customer_state", "leg"))
+
+
+# Delivery legs: name, later time, earlier time.
+LEGS = [
+    ("approval", "order_approved_at", "order_purchase_timestamp"),
+    ("handoff", "order_delivered_carrier_date", "order_approved_at"),
+    ("transit", "order_delivered_customer_date", "order_delivered_carrier_date"),
+    ("promised", "order_estimated_delivery_date", "order_purchase_timestamp"),
+    ("delay", "order_delivered_customer_date", "order_estimated_delivery_date"),
+]

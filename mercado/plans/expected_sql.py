@@ -392,6 +392,20 @@ FROM shop_orders o LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
   AND o.order_estimated_delivery_date IS NOT NULL AND c.customer_state IS NOT NULL
 GROUP BY 1""",
+    "delivery_leg_quantiles": """
+WITH base AS (
+  SELECT * FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL),
+legs AS (
+  SELECT c.customer_state, 'approval' AS leg, date_diff('microsecond', o.order_purchase_timestamp, o.order_approved_at) / 86400000000.0 AS days FROM base o JOIN shop_customers c ON c.customer_id = o.customer_id WHERE c.customer_state IS NOT NULL
+  UNION ALL SELECT c.customer_state, 'handoff' AS leg, date_diff('microsecond', o.order_approved_at, o.order_delivered_carrier_date) / 86400000000.0 AS days FROM base o JOIN shop_customers c ON c.customer_id = o.customer_id WHERE c.customer_state IS NOT NULL
+  UNION ALL SELECT c.customer_state, 'transit' AS leg, date_diff('microsecond', o.order_delivered_carrier_date, o.order_delivered_customer_date) / 86400000000.0 AS days FROM base o JOIN shop_customers c ON c.customer_id = o.customer_id WHERE c.customer_state IS NOT NULL
+  UNION ALL SELECT c.customer_state, 'promised' AS leg, date_diff('microsecond', o.order_purchase_timestamp, o.order_estimated_delivery_date) / 86400000000.0 AS days FROM base o JOIN shop_customers c ON c.customer_id = o.customer_id WHERE c.customer_state IS NOT NULL
+  UNION ALL SELECT c.customer_state, 'delay' AS leg, date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date) / 86400000000.0 AS days FROM base o JOIN shop_customers c ON c.customer_id = o.customer_id WHERE c.customer_state IS NOT NULL)
+SELECT customer_state, leg, count(*) AS n, quantile_cont(days, 0.25) AS p25,
+       quantile_cont(days, 0.5) AS p50, quantile_cont(days, 0.75) AS p75
+FROM legs WHERE days IS NOT NULL GROUP BY 1, 2""",
     "repeat_buyer_share": _with(TOTALS_CTES + """,
 per_order AS (
   SELECT DISTINCT o.order_id, o.customer_id FROM shop_orders o

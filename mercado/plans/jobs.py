@@ -289,6 +289,11 @@ def delivery_leg_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delivery_leg_stats(t["shop_orders"], t["shop_customers"])
 
 
+def delivery_leg_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, ["shop_orders", "shop_customers"])
+    return delivery.delivery_leg_quantiles(t["shop_orders"], t["shop_customers"])
+
+
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.approx_delay_quantiles(_lines(spark, source_dir))
 
