@@ -18,14 +18,17 @@ from mercado.llm.common import stored
 WINDOW_WORDS = 10
 RAREST = 2  # terms by which a phrase is looked up
 BLOCK_TERMS = 200_000  # terms sent to every task at once: about 10 MB
-_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, with A-Z in lower case; none for null."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(F.coalesce(lower, F.lit("")), _GAPS), "")
+    """Runs of digits, letters and non-ASCII characters; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _GAPS), "")
+
+
+def _plain(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case: the form that must match."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -36,7 +39,7 @@ def phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     return (items.select("item_id", "words", starts.alias("start"))
-            .select("item_id", F.concat_ws(" ", F.slice("words", F.col("start"), F.lit(window))).alias("phrase"))
+            .select("item_id", _plain(F.concat_ws(" ", F.slice("words", F.col("start"), F.lit(window)))).alias("phrase"))
             .distinct())
 
 
@@ -57,13 +60,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def rarest_terms(phrase_list: DataFrame, docs: DataFrame, rarest: int = RAREST) -> DataFrame:
     """The terms of each phrase that are least frequent in ``docs``, with their places in it.
 
-    Returns ``phrase``, ``length``, ``term`` and ``place``. A phrase with a term that no
-    document has cannot occur and is left out.
+    Returns ``phrase``, ``length``, ``term`` (wholly in lower case) and ``place``. A phrase
+    with a term that no document has cannot occur and is left out.
     """
     split = phrase_list.select("phrase").distinct().select("phrase", F.split("phrase", " ").alias("words"))
-    placed = split.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
+    placed = split.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")).withColumn(
+        "term", F.lower("word")).drop("word")
     terms = stored(placed.select("term").distinct(), "terms")
-    seen = docs.select(F.explode(words(F.col("text"))).alias("term"))
+    seen = docs.select(F.explode(words(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
     counts = _union([seen.join(part, "term").groupBy("term").agg(F.count("*").alias("n"))
                      for part in _in_blocks(terms)])
     of_phrase = Window.partitionBy("phrase")
@@ -81,7 +85,7 @@ def positional_index(docs: DataFrame, terms: DataFrame, reach: int = WINDOW_WORD
     ``first`` on, at most ``reach`` to either side.
     """
     tokens = docs.select("doc_id", words(F.col("text")).alias("words")).select(
-        "doc_id", "words", F.posexplode("words").alias("position", "term"))
+        "doc_id", "words", F.posexplode("words").alias("position", "word")).withColumn("term", F.lower("word"))
     first = F.greatest(F.col("position") - reach + 1, F.lit(0))
     postings = [tokens.join(part, "term").select(
         "term", "doc_id", "position", first.alias("first"),
@@ -99,7 +103,8 @@ def find_phrases(index: DataFrame, looked_up: DataFrame, slack: int = 0) -> Data
     a row for each looked-up term, never a row for a pair of positions.
     """
     start = F.col("position") - F.col("place")
-    text = F.concat_ws(" ", F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("length")))
+    text = _plain(F.concat_ws(" ", F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1,
+                                           F.col("length"))))
     near = F.floor(start / slack) if slack else start
     found = index.join(looked_up, "term").select(
         "doc_id", "phrase", "length", "place", start.alias("start"),
@@ -132,7 +137,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                .agg(F.sum("fresh").cast("long").alias("n_hit")))
     items = (hits.select("doc_id", "phrase").distinct().join(listed, "phrase")
              .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    n_words = F.size(words(F.col("text"))).cast("long")
     return (docs.select("doc_id", n_words.alias("n_words")).join(covered.join(items, "doc_id"), "doc_id", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

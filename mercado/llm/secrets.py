@@ -46,8 +46,8 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """The most frequent words of three letters or more in all texts."""
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word")
-    rows = docs.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    rows = (docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word") > 2)
+            .groupBy("word").count().orderBy(F.desc("count"), "word").limit(size))
     return [r.word for r in rows.collect()]
 
 
