@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import decontaminate, language, packing, secrets, sharding, simhash
+from mercado.llm import decontaminate, language, order_minhash, packing, secrets, sharding, simhash
 from mercado.llm.common import read
 
 SHARDS = 24
@@ -73,3 +73,12 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     found = secrets.find_secrets(read(spark, source_dir, "documents"))
     return found.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"),
                         F.length("value").alias("n_chars"), "path", "score", "is_secret")
+
+
+def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form, with how alike they are."""
+    found = order_minhash.edit_sensitivity(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                        order_minhash.as_text(F.col("fingerprint")).alias("fingerprint"),
+                        order_minhash.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
