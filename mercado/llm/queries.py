@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import decontaminate, language, order_minhash, packing, secrets, sharding, simhash
+from mercado.llm import decontaminate, language, main_text, order_minhash, packing, secrets, sharding, simhash
 from mercado.llm.common import read
 
 SHARDS = 24
@@ -82,3 +82,10 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
                         order_minhash.as_text(F.col("fingerprint")).alias("fingerprint"),
                         order_minhash.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
                         "near_edited", "near_next")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = read(spark, source_dir, "pages")
+    text = main_text.main_text(F.col("html"), main_text.learn_weights(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
