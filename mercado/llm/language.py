@@ -36,7 +36,8 @@ def _letters() -> np.ndarray:
 def _grams(text: str) -> np.ndarray:
     """All n-grams of one to three characters inside words, which a blank opens and closes."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    letters = np.concatenate(([0], _letters()[codes], [0])).astype(np.uint64)
+    blank = np.zeros(1, np.uint64)
+    letters = np.concatenate((blank, _letters()[codes], blank))
     letters = letters[np.concatenate(([True], (letters[1:] != 0) | (letters[:-1] != 0)))]
     pairs = letters[:-1] << np.uint64(21) | letters[1:]
     triples = pairs[:-1] << np.uint64(21) | letters[2:]

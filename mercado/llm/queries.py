@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercado.llm import decontaminate, language, main_text, order_minhash, packing, secrets, sharding, simhash
+from mercado.llm import (
+    decontaminate,
+    fm_index,
+    language,
+    main_text,
+    order_minhash,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    suffix_levels,
+)
 from mercado.llm.common import read
 
 SHARDS = 24
@@ -89,3 +100,15 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read(spark, source_dir, "pages")
     text = main_text.main_text(F.col("html"), main_text.learn_weights(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def novel_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without 50-word passages of earlier ones."""
+    found = fm_index.drop_repeated_passages(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without 200-byte strings that occur more than once."""
+    found = suffix_levels.drop_repeated_strings(read(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
