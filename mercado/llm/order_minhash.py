@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercado.llm.common import stored
+
 ENTRIES = 64
 _PLACE_BITS = 24
 _HASH = -1 << _PLACE_BITS
@@ -112,7 +114,8 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn("_part", at.cast("long") * (even + 1) + F.greatest(F.coalesce(inner, F.lit(0)), F.lit(0)))
     by_part = Window.orderBy("_part")  # over one row for each range
     target = F.coalesce(F.lead("_part").over(by_part), F.first("_part").over(by_part))
-    heads = rows.groupBy("_part").agg(F.max("doc_id").alias("doc_id")).select("doc_id", target.alias("_part"))
+    heads = stored(rows.groupBy("_part").agg(F.max("doc_id").alias("doc_id"))
+                   .select("doc_id", target.alias("_part")), "heads")  # its known size lets Spark choose the join
     copies = docs.join(heads, "doc_id").select(*docs.columns, "_part", F.lit(True).alias("_copy"))
     return rows.withColumn("_copy", F.lit(False)).unionByName(copies)
 
