@@ -13,11 +13,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercado.llm.common import stored
 
+_ZSTD = 3  # level at which texts are compressed for a shuffle
 Symbols = Callable[[bytes], np.ndarray]  # a text as one 64-bit number for each symbol
 Cutter = Callable[[bytes], Callable[[int, int], bytes]]  # takes a stretch of symbols out of a text
 _STRETCH = 1 << 20  # windows that are looked at together
@@ -107,10 +109,9 @@ def distinct_segments(found: DataFrame, docs: DataFrame, cutter: Cutter, length:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, unpack = [], zstandard.ZstdDecompressor().decompress
             for doc_id, text, parts in zip(*(batch.column(i) for i in range(3)), strict=True):
-                text, doc_id = text.as_py(), doc_id.as_py()
-                cut = cutter(text)
+                cut, doc_id = cutter(unpack(text.as_py())), doc_id.as_py()
                 rows += [(p["anchor"], p["segment"], p["n"], doc_id, p["windows"],
                           cut(p["start"], p["start"] + p["windows"] + length - 1)) for p in parts.as_py()]
             columns = zip(*rows, strict=True) if rows else [[]] * 6
@@ -118,12 +119,22 @@ def distinct_segments(found: DataFrame, docs: DataFrame, cutter: Cutter, length:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                              ["anchor", "segment", "n", "first_id", "windows", "text"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return (texts.join(wanted, "doc_id").mapInArrow(
+    return (_compressed(docs).join(wanted, "doc_id").mapInArrow(
         read, "anchor long, segment long, n long, first_id long, windows long, text binary")
             .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))))
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, each text compressed by itself, which takes half of what a shuffle would write."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(_ZSTD)
+        return pa.array([packer.compress(t.as_py() or b"") for t in texts], pa.binary())
+
+    return docs.select(F.col("doc_id").cast("long"), compress(F.col("text").cast("binary")).alias("text"))
+
+
 def covered(spans: list[dict], n: int) -> np.ndarray:
     """Which of ``n`` symbols lie in any span."""
     edges = np.zeros(n + 1, np.int64)
@@ -149,30 +160,33 @@ def without_passages(docs: DataFrame, found: DataFrame, repeated: DataFrame, len
 
     @F.arrow_udf("struct<" + kind.replace(" ", ":").replace(",:", ",") + ">")
     def rewritten(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        rows = [rewrite(t.as_py() or b"", c.as_py() or []) for t, c in zip(texts, cuts, strict=True)]
+        unpack = zstandard.ZstdDecompressor().decompress
+        rows = [rewrite(unpack(t.as_py()), c.as_py() or []) for t, c in zip(texts, cuts, strict=True)]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                                           if rows else [pa.array([], t) for t in types], names)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return (texts.join(spans, "doc_id", "left").select("doc_id", rewritten("text", "spans").alias("found"))
+    return (_compressed(docs).join(spans, "doc_id", "left").select("doc_id", rewritten("text", "spans").alias("found"))
             .select("doc_id", "found.*"))
 
 
 def suffix_order(codes: np.ndarray, depth: int, known: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """All places sorted by the ``depth`` symbols that follow, and each place's rank.
 
-    ``codes`` are ranks of the first ``known`` symbols. Equal stretches have equal ranks; the
-    length compared doubles in each round.
+    ``codes`` order the first ``known`` symbols. Equal stretches have equal ranks. The length
+    compared doubles in each round, and only places that are still alike are sorted again.
     """
-    rank, n = codes.astype(np.int64), len(codes)
+    order = np.argsort(codes)
+    at, keys, rank = np.arange(len(codes)), codes[order], np.empty(len(codes), np.int64)
     while True:
-        order = np.argsort(rank, kind="stable")
-        ranked = rank[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
-        if known >= depth:
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        rank[order[at]] = np.maximum.accumulate(np.where(new, at, 0))
+        alike = ~(new & np.append(new[1:], True))
+        at = at[alike]
+        if known >= depth or not len(at):
             return order, rank
         step = min(known, depth - known)
-        after = np.zeros(n, np.int64)
-        after[: n - step] = rank[step:] + 1
-        rank, known = rank * (n + 1) + after, known + step
+        places = order[at]
+        after = np.where(places + step < len(codes), rank[np.minimum(places + step, len(codes) - 1)] + 1, 0)
+        keys = rank[places] * (len(codes) + 1) + after
+        sort = np.argsort(keys)
+        order[at], keys, known = places[sort], keys[sort], known + step

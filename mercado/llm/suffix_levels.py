@@ -20,7 +20,7 @@ from mercado.llm.passages import (
 )
 
 STRING_BYTES = 200
-_BATCH = 1 << 20  # bytes that get a suffix array together
+_BATCH = 2 << 20  # bytes that get a suffix array together
 
 
 class SuffixLevels:
