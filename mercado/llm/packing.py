@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,12 @@ class WordIds:
         return b"".join(map(self.young.__getitem__, words))
 
 
+@cache
+def _word_ids(path: str) -> WordIds:
+    """One for each worker process, so that tasks go on with the words of earlier ones."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                  end_id: int = END_ID) -> DataFrame:
     """Tokenise whole texts, close each with ``end_id`` and cut those over ``capacity``.
@@ -104,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
         yield left + end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = _word_ids(tokenizer)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
