@@ -26,7 +26,8 @@ def _late_rate() -> Column:
 
 
 def _revenue() -> Column:
-    return money(sum_or_zero("payment_value")).alias("revenue")
+    """Summed in cents, so that equal revenues are equal whatever they are made of."""
+    return money(sum_or_zero(F.col("payment_value").cast("decimal(18,2)"))).alias("revenue")
 
 
 def headline_kpis(rows: DataFrame) -> DataFrame:

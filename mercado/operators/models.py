@@ -194,10 +194,12 @@ def late_delivery_drivers(spark: SparkSession, features: DataFrame, model_path:
     examples = with_class_weights(labelled(with_pre_delivery_columns(features), "is_late"),
                                   "label")
     medians = input_medians(examples, LATE_INPUTS)
+    # A tree needs a bin for each value of its largest category, and one for unseen values.
+    values = examples.agg(*(F.count_distinct(c) for c in LATE_CATEGORIES)).first()
     pipeline = Pipeline(stages=[*_prep_stages(LATE_INPUTS, medians, LATE_CATEGORIES),
                                 RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
-        numTrees=100, maxDepth=6, minInstancesPerNode=20, maxBins=64, seed=seed)])
+        numTrees=100, maxDepth=6, minInstancesPerNode=20, maxBins=max(32, *(n + 2 for n in values)), seed=seed)])
     model = pipeline.fit(examples)
     model.write().overwrite().save(model_path)
     return ranked_importances(spark, model)

@@ -18,6 +18,8 @@ prefix.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,52 +147,73 @@ def with_delivery_delay(df: DataFrame) -> DataFrame:
 
 
 def order_master(tables: dict[str, DataFrame], item_totals: DataFrame | None = None,
-                 payment_totals: DataFrame | None = None) -> DataFrame:
-    """The order-level analysis table of 29 columns (see ``MASTER_COLUMNS``).
+                 payment_totals: DataFrame | None = None,
+                 columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
+    """The order-level analysis table, of 29 columns (``MASTER_COLUMNS``) or those asked for.
 
     One row per cleaned order and review; an order without reviews appears
     once. The whole order's money and review go with the seller and product of
-    its first item. Per-order totals already computed (and perhaps persisted)
-    by the caller can be passed in instead of being aggregated again.
+    its first item. Lookup keys are unique, so a table that gives none of
+    ``columns`` is not joined. Per-order totals already computed (and perhaps
+    persisted) by the caller can be passed in instead of being aggregated again.
     """
-    orders = delivered_orders(tables["shop_orders"]).select(*ORDER_COLUMNS)
-    items = item_totals if item_totals is not None else order_item_totals(tables["order_items"])
-    payments = payment_totals if payment_totals is not None else \
-        order_payment_totals(tables["order_payments"])
+    columns = list(columns)
+    needed = set(columns)
+
+    def lookup(name: str, key: str, *given: str) -> DataFrame | None:
+        return tables[name].select(key, *given) if needed & set(given) else None
+
+    def products() -> DataFrame | None:
+        given = ["product_category_name_english", "product_weight_g"]
+        if not needed & set(given):
+            return None
+        return translated_products(tables["products"], tables["category_translation"]).select("product_id", *given)
+
+    def centroids() -> DataFrame | None:
+        if not needed & {"customer_lat", "customer_lng"}:
+            return None
+        return zip_centroids(tables["geolocation"]).select(
+            F.col("zip_prefix").alias("customer_zip_code_prefix"),
+            F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng"))
+
+    joins = [("product_id", products()), ("customer_zip_code_prefix", centroids()),
+             ("seller_id", lookup("sellers", "seller_id", "seller_state", "seller_zip_code_prefix"))]
+    needed |= {key for key, table in joins if table is not None}
+    joins.insert(0, ("customer_id", lookup("shop_customers", "customer_id", "customer_state", "customer_city",
+                                           "customer_zip_code_prefix")))
+    master = delivered_orders(tables["shop_orders"]).select(*ORDER_COLUMNS)
+    if needed & {"n_items", "total_price", "total_freight", "seller_id", "product_id"}:
+        items = item_totals if item_totals is not None else order_item_totals(tables["order_items"])
+        master = master.join(items, "order_id", "left")
+    if needed & {"payment_value", "payment_installments", "payment_type", "n_payment_types"}:
+        payments = payment_totals if payment_totals is not None else \
+            order_payment_totals(tables["order_payments"])
+        master = master.join(payments, "order_id", "left")
     reviews = (label_reviews(tables["order_reviews"])
                .select("order_id", "review_score", "review_comment_message", "is_bad_review"))
-    customers = tables["shop_customers"].select(
-        "customer_id", "customer_state", "customer_city", "customer_zip_code_prefix")
-    sellers = tables["sellers"].select("seller_id", "seller_state", "seller_zip_code_prefix")
-    products = (translated_products(tables["products"], tables["category_translation"])
-                .select("product_id", "product_category_name_english", "product_weight_g"))
-    centroids = (zip_centroids(tables["geolocation"])
-                 .select(F.col("zip_prefix").alias("customer_zip_code_prefix"),
-                         F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng")))
-    master = (orders
-              .join(items, "order_id", "left")
-              .join(payments, "order_id", "left")
-              .join(reviews, "order_id", "left")
-              .join(customers, "customer_id", "left")
-              .join(sellers, "seller_id", "left")
-              .join(products, "product_id", "left")
-              .join(centroids, "customer_zip_code_prefix", "left"))
-    return master.select(*MASTER_COLUMNS)
-
-
-def delivery_lines(tables: dict[str, DataFrame]) -> DataFrame:
-    """Delivered-status orders at item grain with states and delivery delay.
+    master = master.join(reviews, "order_id", "left")
+    for key, table in joins:
+        if table is not None:
+            master = master.join(table, key, "left")
+    return master.select(*columns)
+
+
+def delivery_lines(tables: dict[str, DataFrame],
+                   columns: Iterable[str] = DELIVERY_LINE_COLUMNS) -> DataFrame:
+    """Delivered-status orders at item grain with the delivery delay and the columns asked for.
 
     Null dates are kept (their delay is null and they count as not late) and
-    an order without items gives one row with null item columns.
+    an order without items gives one row with null item columns. Sellers and
+    customers are joined only for their states.
     """
+    columns = list(columns)
     orders = delivered_status(tables["shop_orders"]).select(
         "order_id", "customer_id", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date")
-    items = tables["order_items"].select("order_id", "seller_id", "shipping_limit_date")
-    sellers = tables["sellers"].select("seller_id", "seller_state")
-    customers = tables["shop_customers"].select("customer_id", "customer_state")
-    lines = (orders.join(items, "order_id", "left")
-             .join(sellers, "seller_id", "left")
-             .join(customers, "customer_id", "left"))
-    return with_delivery_delay(lines).select(*DELIVERY_LINE_COLUMNS)
+    lines = orders.join(tables["order_items"].select("order_id", "seller_id", "shipping_limit_date"),
+                        "order_id", "left")
+    if "seller_state" in columns:
+        lines = lines.join(tables["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
+    if "customer_state" in columns:
+        lines = lines.join(tables["shop_customers"].select("customer_id", "customer_state"), "customer_id", "left")
+    return with_delivery_delay(lines).select(*columns)

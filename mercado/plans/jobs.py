@@ -37,6 +37,7 @@ from mercado.sources.tables import (
     ingest_raw_tables as _ingest,
 )
 from mercado.sources.tables import (
+    read_raw_table,
     read_raw_tables,
     read_table,
     verify_roundtrip,
@@ -48,48 +49,43 @@ log = logging.getLogger(__name__)
 DELIVERY_TABLES = ["shop_orders", "order_items", "sellers", "shop_customers"]
 
 
-# Typed table handles per (session, folder). Reusing them spares each job the
-# listing, footer reads and analysis of nine scans; call ``forget_tables``
-# after the files of a folder are replaced.
-_HANDLES: dict[tuple[SparkSession, str], dict[str, DataFrame]] = {}
+def _tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
+    """Typed tables of the folder as it is now: each job lists the files anew."""
+    apply_session_conf(spark)
+    return read_raw_tables(spark, source_dir, TABLE_NAMES if names is None else names)
 
 
-def forget_tables(source_dir: str | None = None) -> None:
-    """Drop remembered table handles (of one folder, or all)."""
-    for key in [k for k in _HANDLES if source_dir is None or k[1] == source_dir]:
-        del _HANDLES[key]
+def _lines(spark: SparkSession, source_dir: str, *states: str) -> DataFrame:
+    """Delivery lines with those of ``seller_state`` and ``customer_state`` that a report uses."""
+    apply_session_conf(spark)
+    tables = {t: read_raw_table(spark, source_dir, t, with_ordinal=False) for t in DELIVERY_TABLES}
+    return prepare.delivery_lines(tables, [c for c in prepare.DELIVERY_LINE_COLUMNS
+                                           if c in states or not c.endswith("_state")])
 
 
-def _tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
-    apply_session_conf(spark)
-    known = _HANDLES.setdefault((spark, source_dir), {})
-    wanted = list(TABLE_NAMES if names is None else names)
-    missing = [t for t in wanted if t not in known]
-    if missing:
-        known.update(read_raw_tables(spark, source_dir, missing))
-    return {t: known[t] for t in wanted}
+class _AsNeeded(dict):
+    """Tables of a folder that are opened when a job first uses them."""
 
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self.source = spark, source_dir
 
-def _derived(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
-    known = _HANDLES.setdefault((spark, source_dir), {})
-    if name not in known:
-        known[name] = build()
-    return known[name]
+    def __missing__(self, table: str) -> DataFrame:
+        self[table] = read_raw_table(*self.source, table)
+        return self[table]
 
 
-def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _derived(spark, source_dir, "__delivery_lines", lambda: prepare.delivery_lines(
-        _tables(spark, source_dir, DELIVERY_TABLES)))
+_DELIVERED = [*prepare.ORDER_COLUMNS, "review_score", "is_bad_review"]
 
 
-def delivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivered_rows(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Master rows with delay columns: what the KPI reports aggregate.
 
-    The plan (not its data) is kept with the folder's table handles, so the
-    reports of one session share one analysed master plan.
+    Besides orders and reviews only the tables that give ``columns`` are joined.
     """
-    return _derived(spark, source_dir, "__delivered_rows", lambda: prepare.with_delivery_delay(
-        prepare.order_master(_tables(spark, source_dir))))
+    apply_session_conf(spark)
+    return prepare.with_delivery_delay(prepare.order_master(
+        _AsNeeded(spark, source_dir), columns=[*_DELIVERED, *columns]))
 
 
 # ---------------------------------------------------------------- ingest and build
@@ -126,7 +122,8 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
         report = quality.master_build_report(tables, item_totals, payment_totals)
         rows = report.collect()
         for row in rows:
-            log.info("order master check: %s", row.asDict())
+            log.log(logging.WARNING if row.passed is False else logging.INFO,
+                    "order master check: %s", row.asDict())
         failed = [r.check_name for r in rows if r.passed is False]
         if strict and failed:
             raise ValueError("stage checks failed: " + ", ".join(failed))
@@ -139,7 +136,7 @@ def build_order_master_job(spark: SparkSession, source_dir: str, out_path: str |
     roundtrip = verify_roundtrip(master, out_path, expected_rows=expected.first()[0])
     check = roundtrip.first()
     log.info("order master written: %s", check.asDict())
-    if strict and not check.matches:
+    if not check.matches:
         raise ValueError(f"written master does not match: {check.asDict()}")
     return {"master": read_table(spark, out_path), "report": report,
             "write": written, "roundtrip": roundtrip}
@@ -166,11 +163,11 @@ def seller_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The master's few needed columns are checkpointed to the shared checkpoint
     folder first, because the history reads them three times (events, probes
-    and the rows it answers) and the nine-table join should run once.
+    and the rows it answers) and their join should run once.
     """
     work_dir(spark)
-    master = (prepare.order_master(_tables(spark, source_dir))
-              .select(*features.HISTORY_INPUTS).checkpoint())
+    apply_session_conf(spark)
+    master = prepare.order_master(_AsNeeded(spark, source_dir), columns=features.HISTORY_INPUTS).checkpoint()
     return features.seller_history(master)
 
 
@@ -178,7 +175,7 @@ def seller_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _lines(spark, source_dir)
+    return _lines(spark, source_dir, "seller_state", "customer_state")
 
 
 def order_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,7 +270,7 @@ def delivery_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_late_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery.line_late_rate_by_state(_lines(spark, source_dir))
+    return delivery.line_late_rate_by_state(_lines(spark, source_dir, "customer_state"))
 
 
 def most_late_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,7 +292,7 @@ def delivery_leg_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delivery.approx_delay_quantiles(_lines(spark, source_dir))
+    return delivery.approx_delay_quantiles(_lines(spark, source_dir, "customer_state"))
 
 
 # ---------------------------------------------------------------- reviews
@@ -403,27 +400,27 @@ def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.monthly_kpis(delivered_rows(spark, source_dir))
+    return kpis.monthly_kpis(delivered_rows(spark, source_dir, "payment_value"))
 
 
 def late_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.late_rate_by_state(delivered_rows(spark, source_dir))
+    return kpis.late_rate_by_state(delivered_rows(spark, source_dir, "customer_state"))
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.seller_scorecard(delivered_rows(spark, source_dir))
+    return kpis.seller_scorecard(delivered_rows(spark, source_dir, "seller_id", "payment_value"))
 
 
 def best_rated_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.best_rated_sellers(kpis.seller_scorecard(delivered_rows(spark, source_dir)))
+    return kpis.best_rated_sellers(kpis.seller_scorecard(delivered_rows(spark, source_dir, "seller_id", "payment_value")))
 
 
 def worst_rated_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.worst_rated_sellers(kpis.seller_scorecard(delivered_rows(spark, source_dir)))
+    return kpis.worst_rated_sellers(kpis.seller_scorecard(delivered_rows(spark, source_dir, "seller_id", "payment_value")))
 
 
 def top_revenue_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.top_revenue_sellers(delivered_rows(spark, source_dir))
+    return kpis.top_revenue_sellers(delivered_rows(spark, source_dir, "seller_id", "payment_value"))
 
 
 def delivered_score_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,27 +440,27 @@ def delay_box_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.order_payment_mix(delivered_rows(spark, source_dir))
+    return kpis.order_payment_mix(delivered_rows(spark, source_dir, "payment_type"))
 
 
 def state_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.state_options(delivered_rows(spark, source_dir))
+    return kpis.state_options(delivered_rows(spark, source_dir, "customer_state"))
 
 
 def seller_complaint_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.seller_complaint_ranking(delivered_rows(spark, source_dir))
+    return kpis.seller_complaint_ranking(delivered_rows(spark, source_dir, "seller_id"))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.category_performance(delivered_rows(spark, source_dir))
+    return kpis.category_performance(delivered_rows(spark, source_dir, "product_category_name_english", "payment_value"))
 
 
 def seller_customer_state_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.seller_customer_state_matrix(delivered_rows(spark, source_dir))
+    return kpis.seller_customer_state_matrix(delivered_rows(spark, source_dir, "seller_state", "customer_state"))
 
 
 def monthly_late_rate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.monthly_late_rate_by_state(delivered_rows(spark, source_dir))
+    return kpis.monthly_late_rate_by_state(delivered_rows(spark, source_dir, "customer_state"))
 
 
 # ---------------------------------------------------------------- features and models

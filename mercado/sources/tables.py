@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from mercado.sources.schemas import ORDERED_TABLES, ORDINAL, SCHEMAS, TABLE_NAMES
 
@@ -32,13 +33,22 @@ def parquet_ordinal() -> Column:
 def typed_columns(df: DataFrame, table: str) -> list[Column | str]:
     """The declared columns of ``table``, cast by name where the input type differs.
 
-    A missing column fails analysis; under ANSI mode a value that does not fit
-    its type fails the job rather than becoming null.
+    A missing column fails analysis; a value that does not fit its type (3.7
+    instalments, a price of 12.345) fails the job rather than being changed.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
-    return [f.name if have.get(f.name) == f.dataType
-            else F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in SCHEMAS[table].fields]
+    return [f.name if have.get(f.name) == f.dataType else _fitted(f) for f in SCHEMAS[table].fields]
+
+
+def _fitted(field: StructField) -> Column:
+    """A column cast to its declared type, if that keeps every value as it is."""
+    value, typed = F.col(field.name), F.col(field.name).cast(field.dataType)
+    if isinstance(field.dataType, (IntegralType, DecimalType)):
+        exact = "decimal(38,10)"
+        kept = value.isNull() | (value.cast(exact) == typed.cast(exact))
+        typed = F.when(kept, typed).otherwise(F.raise_error(F.format_string(
+            f"{field.name}: %s does not fit {field.dataType.simpleString()}", value.cast("string"))))
+    return typed.alias(field.name)
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -76,7 +86,8 @@ def read_csv_tables(spark: SparkSession, paths: dict[str, str],
 
     Everything is read as text first and cast by name afterwards, so column
     order in the file does not matter and zip prefixes lose leading zeros the
-    way an integer column does. Quoted line breaks and doubled quotes parse
+    way an integer column does. A row with too many or too few fields fails the
+    load. Quoted line breaks and doubled quotes parse
     only for tables listed in ``multiline`` (such files cannot be split, so the
     option is per table); the usual missing-value tokens become null.
     """
@@ -84,7 +95,7 @@ def read_csv_tables(spark: SparkSession, paths: dict[str, str],
     multiline = set(multiline)
     for table, path in paths.items():
         reader = (spark.read.option("header", True).option("inferSchema", False)
-                  .option("quote", '"').option("escape", '"')
+                  .option("mode", "FAILFAST").option("quote", '"').option("escape", '"')
                   .option("multiLine", table in multiline))
         raw = reader.csv(path)
         cleaned = raw.select(*[

@@ -27,6 +27,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mercado.operators.prepare import MASTER_COLUMNS, order_master
 from mercado.session import apply_session_conf
@@ -56,7 +57,7 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _apply_batch(store: str, static: dict[str, DataFrame]):
+def _apply_batch(store: str, static_dir: str):
     rows_path = os.path.join(store, "rows")
     master_path = os.path.join(store, "master_log")
     touched_path = os.path.join(store, "touched")
@@ -73,7 +74,7 @@ def _apply_batch(store: str, static: dict[str, DataFrame]):
         seen = (accumulated.where(F.col("batch_id") <= batch_id)
                 .join(spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id)
                       .select("order_id"), "order_id", "left_semi"))
-        tables = dict(static)
+        tables = read_raw_tables(spark, static_dir, STATIC)  # as they are now
         for table in ARRIVING:
             tables[table] = (seen.where(F.col("table_name") == table)
                              .select(*[f.name for f in SCHEMAS[table].fields], ORDINAL))
@@ -83,7 +84,7 @@ def _apply_batch(store: str, static: dict[str, DataFrame]):
 
 
 def refresh_master(spark: SparkSession, landing: dict[str, str], static_dir: str, store: str,
-                   checkpoint: str, available_now: bool = True, files_per_batch: int = 1,
+                   checkpoint: str, available_now: bool = True, files_per_batch: int = 1_000,
                    interval: str = "1 minute"):
     """Start (or resume) the incremental master refresh.
 
@@ -93,10 +94,9 @@ def refresh_master(spark: SparkSession, landing: dict[str, str], static_dir: str
     batches of ``files_per_batch`` files per table, and returns when done.
     """
     apply_session_conf(spark)
-    static = read_raw_tables(spark, static_dir, STATIC)
     writer = (_arrivals(spark, landing, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply_batch(store, static)))
+              .foreachBatch(_apply_batch(store, static_dir)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     query = writer.start()
@@ -107,11 +107,22 @@ def refresh_master(spark: SparkSession, landing: dict[str, str], static_dir: str
     return query
 
 
+def _log_schema(spark: SparkSession) -> StructType:
+    """Columns of the recomputed rows, which may not have been written yet."""
+    ordinal = StructType().add("file", "string").add("row", "long")
+    empty = {t: spark.createDataFrame([], StructType([*SCHEMAS[t].fields, StructField(ORDINAL, ordinal)]))
+             for t in [*ARRIVING, *STATIC]}
+    return StructType([*order_master(empty).schema.fields, StructField("batch_id", LongType())])
+
+
 def current_master(spark: SparkSession, store: str) -> DataFrame:
-    """The master as of the last applied batch: per order, the latest batch's rows."""
+    """The master as of the last applied batch: per order, the latest batch's rows.
+
+    It is empty while no delivered order has arrived.
+    """
     touched = spark.read.parquet(os.path.join(store, "touched"))
     latest = touched.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(os.path.join(store, "master_log"))
+    rows = spark.read.schema(_log_schema(spark)).parquet(os.path.join(store, "master_log"))
     return rows.join(latest, ["order_id", "batch_id"], "left_semi").select(*MASTER_COLUMNS)
 
 

@@ -1,101 +1,40 @@
-"""Order cleaning and per-order totals on small hand-made tables."""
+"""Which orders count as delivered, and how items and payments are summed up per order."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from decimal import Decimal
 
-from mercado.operators import prepare
-from tests.builders import order, table
-
-
-def _orders(spark):
-    return table(spark, "shop_orders", [
-        order("a1", "c1", purchase="2018-01-01 00:00:00", approved="2018-01-02 00:00:00",
-              carrier="2018-01-05 00:00:00", delivered="2018-01-10 00:00:00",
-              estimated="2018-01-12 00:00:00"),
-        order("a2", "c2", purchase="2018-02-01 00:00:00", approved="2018-02-02 00:00:00",
-              carrier="2018-02-05 00:00:00", delivered=None, estimated="2018-02-12 00:00:00"),
-        order("a3", "c3", status="canceled", purchase="2018-03-01 00:00:00", approved=None,
-              carrier=None, delivered=None, estimated=None),
-        order("a4", "c4", purchase="2018-04-01 00:00:00", approved="2018-04-02 00:00:00",
-              carrier="2018-04-05 00:00:00", delivered="2018-04-10 00:00:00",
-              estimated="2018-04-12 00:00:00"),
-    ])
-
-
-def _payments(spark):
-    return table(spark, "order_payments", [
-        {"order_id": "o1", "payment_sequential": 1, "payment_type": "credit_card",
-         "payment_value": 100.00, "payment_installments": 3},
-        {"order_id": "o1", "payment_sequential": 2, "payment_type": "voucher",
-         "payment_value": 20.00, "payment_installments": 1},
-        {"order_id": "o2", "payment_sequential": 1, "payment_type": "boleto",
-         "payment_value": 50.00, "payment_installments": 1},
-    ])
-
-
-def _items(spark):
-    return table(spark, "order_items", [
-        {"order_id": "o1", "order_item_id": 1, "seller_id": "s1", "product_id": "p1",
-         "price": 50.00, "freight_value": 10.00},
-        {"order_id": "o1", "order_item_id": 2, "seller_id": "s1", "product_id": "p2",
-         "price": 50.00, "freight_value": 10.00},
-        {"order_id": "o2", "order_item_id": 1, "seller_id": "s2", "product_id": "p3",
-         "price": 80.00, "freight_value": 15.00},
-    ])
-
-
-def test_cleaning_keeps_only_delivered(spark):
-    out = prepare.delivered_orders(_orders(spark))
-    assert {r.order_status for r in out.collect()} == {"delivered"}
-
-
-def test_cleaning_drops_missing_delivery_dates(spark):
-    out = prepare.delivered_orders(_orders(spark))
-    assert out.where(F.col("order_delivered_customer_date").isNull()
-                     | F.col("order_estimated_delivery_date").isNull()).count() == 0
-
-
-def test_cleaning_leaves_unique_ids(spark):
-    out = prepare.delivered_orders(_orders(spark))
-    assert out.select("order_id").distinct().count() == out.count()
-
-
-def test_cleaning_keeps_two_of_four(spark):
-    out = prepare.delivered_orders(_orders(spark))
-    assert sorted(r.order_id for r in out.collect()) == ["a1", "a4"]
+import pytest
 
-
-def test_payment_totals_one_row_per_order(spark):
-    assert prepare.order_payment_totals(_payments(spark)).count() == 2
-
-
-def test_payment_totals_sum_value(spark):
-    row = prepare.order_payment_totals(_payments(spark)).where("order_id = 'o1'").first()
-    assert row.payment_value == 120.0
-
-
-def test_payment_totals_count_types(spark):
-    row = prepare.order_payment_totals(_payments(spark)).where("order_id = 'o1'").first()
-    assert row.n_payment_types == 2
-    assert row.payment_installments == 3
-    assert row.payment_type == "credit_card"
-
-
-def test_item_totals_one_row_per_order(spark):
-    assert prepare.order_item_totals(_items(spark)).count() == 2
+from mercado.operators import kpis, models, prepare
+from mercado.plans import jobs
+from mercado.sources.tables import read_csv_tables
+from tests.builders import order, table
 
 
-def test_item_totals_count_items(spark):
-    row = prepare.order_item_totals(_items(spark)).where("order_id = 'o1'").first()
-    assert row.n_items == 2
+def test_delivered_orders_need_the_exact_status_and_both_dates(spark):
+    orders = table(spark, "shop_orders", [
+        order("late", delivered="2018-01-20 08:00:00"), order("late", delivered="2018-01-20 08:00:00"),
+        order("shipped", status="shipped"), order("spaced", status="delivered "), order("capital", status="Delivered"),
+        order("lost", delivered=None), order("no promise", estimated=None), order("unapproved", approved=None)])
+    kept = [r.order_id for r in prepare.delivered_orders(orders).collect()]
+    assert sorted(kept) == ["late", "late", "unapproved"]  # copies are not merged here
 
 
-def test_item_totals_sum_price(spark):
-    row = prepare.order_item_totals(_items(spark)).where("order_id = 'o1'").first()
-    assert row.total_price == 100.0
-    assert row.total_freight == 20.0
-    assert (row.seller_id, row.product_id) == ("s1", "p1")
+def test_payment_totals_follow_input_order_not_amounts(spark):
+    paid = table(spark, "order_payments", [
+        {"order_id": "x", "payment_sequential": 2, "payment_type": "boleto", "payment_value": "0.10",
+         "payment_installments": 1},
+        {"order_id": "x", "payment_sequential": 1, "payment_type": "voucher", "payment_value": "7.20",
+         "payment_installments": 8},
+        {"order_id": "x", "payment_sequential": 3, "payment_type": "voucher", "payment_value": "0.20",
+         "payment_installments": 0},
+        {"order_id": "free", "payment_sequential": 1, "payment_type": None, "payment_value": 0,
+         "payment_installments": 1}])
+    found = {r.order_id: r for r in prepare.order_payment_totals(paid.repartition(3)).collect()}
+    assert found["x"].asDict() == {"order_id": "x", "payment_value": 7.5, "payment_installments": 8,
+                                   "payment_type": "boleto", "n_payment_types": 2}
+    assert (found["free"].payment_value, found["free"].payment_type, found["free"].n_payment_types) == (0.0, None, 0)
 
 
 def test_first_values_are_chosen_per_column(spark):
@@ -109,3 +48,42 @@ def test_first_values_are_chosen_per_column(spark):
     ])
     row = prepare.order_item_totals(items.repartition(3)).first()
     assert (row.seller_id, row.product_id) == ("s2", "p1")
+
+
+def test_equal_revenues_rank_by_seller(spark):
+    rows = spark.createDataFrame([("b", 0.6), ("c", 0.1), ("c", 0.2), ("c", 0.3), ("a", 0.6)],
+                                 "seller_id string, payment_value double")
+    assert [r.seller_id for r in kpis.top_revenue_sellers(rows).collect()] == ["a", "b", "c"]
+
+
+def test_reports_see_files_that_arrive_later(spark, tmp_path):
+    path = str(tmp_path / "shop_orders.parquet")
+    table(spark, "shop_orders", [order("a")]).drop("source_ordinal").write.parquet(path)
+    first = [r.asDict() for r in jobs.order_status_counts(spark, str(tmp_path)).collect()]
+    table(spark, "shop_orders", [order("b")]).drop("source_ordinal").write.mode("append").parquet(path)
+    second = [r.asDict() for r in jobs.order_status_counts(spark, str(tmp_path)).collect()]
+    assert 1 in first[0].values() and 2 in second[0].values()
+
+
+@pytest.mark.parametrize("row", ["o,1,credit_card,3.7,10.00", "o,1,credit_card,3,12.345", "o,1,credit,card,3,10.00"])
+def test_values_that_do_not_fit_fail_the_load(spark, tmp_path, row):
+    path = tmp_path / "payments.csv"
+    path.write_text("order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
+                    "p,1,voucher,1,10.50\n" + row + "\n")
+    with pytest.raises(Exception, match="(?i)fit|malformed|cast"):
+        read_csv_tables(spark, {"order_payments": str(path)})["order_payments"].collect()
+
+
+def test_fitting_values_are_loaded(spark, tmp_path):
+    path = tmp_path / "payments.csv"
+    path.write_text("order_id,payment_sequential,payment_type,payment_installments,payment_value\np,1,voucher,1,10.5\n")
+    row = read_csv_tables(spark, {"order_payments": str(path)})["order_payments"].first()
+    assert (row.payment_installments, row.payment_value) == (1, Decimal("10.50"))
+
+
+def test_late_drivers_take_any_number_of_states(spark, medium_dir, tmp_path):
+    features = jobs.build_order_features(spark, medium_dir, str(tmp_path / "tables"))
+    many = features.selectExpr("*", "concat('S', pmod(hash(order_id), 70)) as state").drop(
+        "customer_state").withColumnRenamed("state", "customer_state")
+    ranked = models.late_delivery_drivers(spark, many, str(tmp_path / "forest")).collect()
+    assert sum(r.importance for r in ranked) == pytest.approx(1)

@@ -57,9 +57,7 @@ def test_large_lookups_fall_back_to_a_shuffle(spark, small_dir):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        jobs.forget_tables(small_dir)
         text = plan_text(jobs.customer_locations(spark, small_dir))
         assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        jobs.forget_tables(small_dir)
