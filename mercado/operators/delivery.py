@@ -8,7 +8,7 @@ count item lines, not orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import share
@@ -139,3 +139,22 @@ LEGS = [
     ("promised", "order_estimated_delivery_date", "order_purchase_timestamp"),
     ("delay", "order_delivered_customer_date", "order_estimated_delivery_date"),
 ]
+
+
+def seller_late_rate_trend(lines: DataFrame, min_lines: int = 20) -> DataFrame:
+    """Late rate per seller and purchase month beside the seller's record of earlier months.
+
+    Covers sellers with ``min_lines`` delivery lines over all months. An unknown delay
+    counts as on time. ``prior_late_rate`` weighs all earlier lines alike and is null in a
+    seller's first month. Lines are summed per month before the windows see them.
+    """
+    monthly = (lines.where(F.col("seller_id").isNotNull())
+               .groupBy("seller_id", F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
+               .agg(F.count(F.lit(1)).alias("order_count"), F.count_if("is_late").alias("late")))
+    seller = Window.partitionBy("seller_id")
+    earlier = seller.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    return (monthly.withColumn("total", F.sum("order_count").over(seller))
+            .withColumn("prior_late_rate", F.sum("late").over(earlier) / F.sum("order_count").over(earlier))
+            .where(F.col("total") >= min_lines)
+            .select("seller_id", "month", "order_count", (F.col("late") / F.col("order_count")).alias("late_rate"),
+                    "prior_late_rate"))

@@ -40,3 +40,20 @@ def average_installments(payments: DataFrame, payment_type: str = CARD) -> DataF
     """One row, ``avg_installments``: mean instalments of one payment type."""
     return (payments.where(F.col("payment_type") == payment_type)
             .agg(F.avg("payment_installments").alias("avg_installments")))
+
+
+def unreconciled_orders(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their items' price and freight, by a cent or more.
+
+    An order without items or without payments is listed too, with a null total. Sums are
+    exact and orders of every status count.
+    """
+    due = items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("items_total"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid_total"))
+    difference = F.coalesce("paid_total", F.lit(0)) - F.coalesce("items_total", F.lit(0))
+    status = orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))  # copies are equal
+    return (due.join(paid, "order_id", "full").withColumn("difference", difference)
+            .where("difference <> 0 or items_total is null or paid_total is null")
+            .join(status, "order_id", "left")
+            .select("order_id", "order_status", *(F.col(c).cast("double").alias(c)
+                                                  for c in ("items_total", "paid_total", "difference"))))

@@ -277,6 +277,10 @@ def most_late_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.most_late_sellers(_lines(spark, source_dir))
 
 
+def seller_late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery.seller_late_rate_trend(_lines(spark, source_dir))
+
+
 def delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delay_histogram(_lines(spark, source_dir))
 
@@ -351,6 +355,11 @@ def installment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.installment_counts(_payments(spark, source_dir))
 
 
+def unreconciled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, ["order_items", "order_payments", "shop_orders"])
+    return payments.unreconciled_orders(t["order_items"], t["order_payments"], t["shop_orders"])
+
+
 def average_installments(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.average_installments(_payments(spark, source_dir))
 
