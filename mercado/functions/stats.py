@@ -10,7 +10,9 @@ distinct values are few however many rows there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import col_
@@ -18,42 +20,72 @@ from mercado.functions.expressions import col_
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def summary_stats(df: DataFrame, value: Column | str, approx: bool = False,
+def summary_stats(df: DataFrame, value: Column | str, approx: bool = False, spread: bool = False,
                   **extra: Column) -> DataFrame:
     """One row: ``count, mean, std, min, p25, p50, p75, max`` of non-null values.
 
-    ``std`` is the sample deviation (n - 1). Quartiles interpolate linearly
-    between sorted values and are exact: Spark's ``percentile`` keeps one
-    count per distinct value, merged map-side before the single final step,
-    which suits measures with a bounded number of distinct values (whole days,
-    whole seconds). For a measure with very many distinct values,
-    ``approx=True`` uses a fixed-size sketch instead (rank error 1/10,000).
-    Everything, including keyword ``extra`` aggregates over the value column
-    ``v``, is computed in one pass.
+    ``std`` is the sample deviation (n - 1). Quartiles interpolate linearly between sorted
+    values and are exact. Spark's ``percentile`` finds them for measures with few different
+    values (whole days); ``spread`` tells that there are very many, and
+    :func:`exact_quartiles` finds them. ``approx=True`` uses a fixed-size sketch instead
+    (rank error 1/10,000). Keyword ``extra`` adds aggregates over the value column ``v``.
     """
-    v = col_(value).cast("double")
-    quartiles = F.percentile_approx("v", QUARTILES, 10_000) if approx else \
-        F.percentile("v", QUARTILES)
-    return (df.select(v.alias("v")).where(F.col("v").isNotNull())
-            .agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
-                 F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                 quartiles.alias("q"), F.max("v").alias("max"),
-                 *[agg.alias(name) for name, agg in extra.items()])
-            .select("count", "mean", "std", "min",
+    values = df.select(col_(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    if approx:
+        quartiles = F.percentile_approx("v", QUARTILES, 10_000)
+    else:
+        quartiles = F.lit(None) if spread else F.percentile("v", QUARTILES)
+    summary = (values.agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+                       F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                       quartiles.alias("q"), F.max("v").alias("max"),
+                       *[agg.alias(name) for name, agg in extra.items()]))
+    if spread and not approx:
+        summary = summary.withColumn("q", exact_quartiles(values, "v").select(F.array("p25", "p50", "p75")).scalar())
+    return (summary.select("count", "mean", "std", "min",
                     F.col("q")[0].cast("double").alias("p25"),
                     F.col("q")[1].cast("double").alias("p50"),
                     F.col("q")[2].cast("double").alias("p75"), "max", *extra))
 
 
+def exact_quartiles(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
+    """Exact quartiles of measures with very many different values, found across tasks.
+
+    Returns ``n, p25, p50, p75`` per group of the non-null columns ``by``, over non-null values.
+    Equal values are counted once, then counts are added up per whole number. No task
+    sorts more than the different values between two whole numbers, or those numbers themselves.
+    """
+    by = by or []
+    counts = (df.where(F.col(value).isNotNull())
+              .select(*by, F.col(value).cast("double").alias("v"), F.floor(value).alias("whole"))
+              .groupBy(*by, "whole", "v").agg(F.count(F.lit(1)).alias("c")))
+    group = Window.partitionBy(*by)
+    wholes = (counts.groupBy(*by, "whole").agg(F.sum("c").alias("in_whole"))
+              .select(*by, "whole", F.sum("in_whole").over(group).alias("n"),
+                      (F.sum("in_whole").over(group.orderBy("whole")) - F.col("in_whole")).alias("before")))
+    inside = Window.partitionBy(*by, "whole").orderBy("v")
+    ranked = counts.join(wholes, [*by, "whole"]).withColumn("end", F.col("before") + F.sum("c").over(inside))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("end") > rank, F.col("v")))
+
+    def quantile(p: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(p)
+        above = F.max(place - F.floor(place))
+        return at(F.floor(place)) * (1 - above) + at(F.ceil(place)) * above
+
+    return ranked.groupBy(*by).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *[
+        quantile(p).alias(f"p{p * 100:.0f}") for p in QUARTILES])
+
+
 def value_counts(df: DataFrame, key: Column | str, name: str | None = None,
-                 count_name: str = "n") -> DataFrame:
-    """Rows per non-null value of ``key`` (a null key forms no group)."""
+                 count_name: str = "n", by: Sequence[str] = ()) -> DataFrame:
+    """Rows per non-null value of ``key`` (a null key forms no group), within groups ``by``."""
     k = col_(key)
     if name:
         k = k.alias(name)
-    out = df.select(k)
-    key_name = out.columns[0]
-    return (out.where(F.col(key_name).isNotNull()).groupBy(key_name)
+    out = df.select(*by, k)
+    key_name = out.columns[-1]
+    return (out.where(F.col(key_name).isNotNull()).groupBy(*by, key_name)
             .agg(F.count(F.lit(1)).alias(count_name)))
 
 
@@ -124,11 +156,15 @@ def histogram(df: DataFrame, value: str, bins: int, clip: tuple[float, float] |
             .orderBy("bin"))
 
 
-def top_k(df: DataFrame, metric: str, key: str, k: int, descending: bool = True) -> DataFrame:
+def top_k(df: DataFrame, metric: str, key: str, k: int, descending: bool = True,
+          by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest (or smallest) ``metric``, nulls last, ties by ``key``.
 
     Spark plans this as a take-ordered: each task keeps its own top ``k`` and
-    only those reach the final merge.
+    only those reach the final merge. With ``by`` each group has its own ``k`` rows.
     """
     m = F.col(metric).desc_nulls_last() if descending else F.col(metric).asc_nulls_last()
+    if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(m, F.col(key).asc()))
+        return df.withColumn("place", place).where(F.col("place") <= k).drop("place")
     return df.orderBy(m, F.col(key).asc()).limit(k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import share
-from mercado.functions.stats import histogram, summary_stats, top_k
+from mercado.functions.stats import exact_quartiles, histogram, summary_stats, top_k
 from mercado.operators.prepare import delivered_orders
 
 
@@ -123,11 +123,7 @@ def delivery_leg_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame
             .select("customer_state", F.inline(F.array(*[
                 F.struct(F.lit(name).alias("leg"), _days_between(later, earlier).alias("days"))
                 for name, later, earlier in LEGS]))))
-    q = F.percentile("days", [0.25, 0.5, 0.75])
-    return (legs.where(F.col("days").isNotNull()).groupBy("customer_state", "leg")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-            .select("customer_state", "leg", "n", F.col("q")[0].alias("p25"),
-                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+    return (exact_quartiles(legs, "days", ["customer_state", "leg"])
             .orderBy("customer_state", "leg"))
 
 

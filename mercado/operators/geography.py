@@ -98,3 +98,27 @@ def repeat_buyer_share(orders: DataFrame, customers: DataFrame, payment_totals:
                     F.when(F.col("value") > 0, F.col("repeat_value") / F.col("value"))
                     .alias("repeat_revenue_share"))
             .orderBy("customer_state"))
+
+
+def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """What share of each month's new buyers orders again in later months.
+
+    A buyer is a person (``customer_unique_id``) in whatever state, and belongs to the month
+    of the first order, whatever its status. One row per ``cohort_month`` and
+    ``months_since_first`` with orders: ``buyers``, ``cohort_size`` and ``retention``. Only
+    the distinct months of each buyer are compared, however many orders there are.
+    """
+    at = F.col("order_purchase_timestamp")
+    months = (orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .where(F.col("customer_unique_id").isNotNull() & at.isNotNull())
+              .select("customer_unique_id", (F.year(at) * 12 + F.month(at) - 1).alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    counts = (months.withColumn("first", first)
+              .groupBy("first", (F.col("month") - F.col("first")).cast("int").alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("buyers")))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("buyers"))).over(Window.partitionBy("first"))
+    year = F.floor(F.col("first") / 12).cast("int")
+    return (counts.withColumn("cohort_size", size)
+            .select(F.format_string("%04d-%02d", year, F.col("first") % 12 + 1).alias("cohort_month"),
+                    "months_since_first", "buyers", "cohort_size",
+                    (F.col("buyers") / F.col("cohort_size")).alias("retention")))

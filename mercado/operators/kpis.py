@@ -8,10 +8,15 @@ metrics credit the whole order to the seller of its first item.
 Every grouped report relies on partial (map-side) aggregation, so a hot seller
 or state sends one pre-aggregated row per task to the shuffle, never its raw
 rows. Rankings are take-ordered top-k plans.
+
+The dashboard's panels take ``by``, columns that part the rows into groups: each group
+gets the panel that its rows alone would give.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +35,18 @@ def _revenue() -> Column:
     return money(sum_or_zero(F.col("payment_value").cast("decimal(18,2)"))).alias("revenue")
 
 
-def headline_kpis(rows: DataFrame) -> DataFrame:
+def headline_kpis(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: ``total_orders, otif_rate, bad_review_rate, avg_review_score, avg_delay_days``.
 
     ``otif_rate`` is one minus the late share (unknown delay is on time); the
     bad-review rate skips unreviewed rows; the means skip nulls.
     """
-    return rows.agg(F.count(F.lit(1)).alias("total_orders"),
-                    (F.lit(1.0) - _late_rate()).alias("otif_rate"),
-                    rate("is_bad_review").alias("bad_review_rate"),
-                    F.avg("review_score").alias("avg_review_score"),
-                    F.avg("delivery_delay_days").alias("avg_delay_days"))
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        (F.lit(1.0) - _late_rate()).alias("otif_rate"),
+        rate("is_bad_review").alias("bad_review_rate"),
+        F.avg("review_score").alias("avg_review_score"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"))
 
 
 def monthly_kpis(rows: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def monthly_kpis(rows: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
-def late_rate_by_state(rows: DataFrame) -> DataFrame:
+def late_rate_by_state(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Late rate per state, worst first, with the overall rate on every row.
 
     Output: ``customer_state, late_rate, order_count, overall_late_rate``. The
@@ -58,16 +64,16 @@ def late_rate_by_state(rows: DataFrame) -> DataFrame:
     the null state kept; the overall rate is a window total over that grouped
     result (one row per state), so its cost follows the output, not the rows.
     """
-    per_state = (rows.groupBy("customer_state")
+    per_state = (rows.groupBy(*by, "customer_state")
                  .agg(F.count_if(F.col("is_late")).alias("late"),
                       F.count(F.lit(1)).alias("order_count")))
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     return (per_state
             .withColumn("overall_late_rate",
                         F.try_divide(F.sum("late").over(everything),
                                      F.sum("order_count").over(everything)))
             .where(F.col("customer_state").isNotNull())
-            .select("customer_state",
+            .select(*by, "customer_state",
                     F.try_divide(F.col("late"), F.col("order_count")).alias("late_rate"),
                     "order_count", "overall_late_rate")
             .orderBy(F.col("late_rate").desc(), "customer_state"))
@@ -94,19 +100,19 @@ def worst_rated_sellers(scorecard: DataFrame, k: int = 10) -> DataFrame:
             .select(*SCORECARD_COLUMNS, short_label("seller_id").alias("seller_label")))
 
 
-def top_revenue_sellers(rows: DataFrame, k: int = 10) -> DataFrame:
+def top_revenue_sellers(rows: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` sellers with most revenue, no minimum volume: ``seller_id, seller_label,
     revenue, orders``. Labels are taken after ranking, full ids kept beside them."""
-    per_seller = (rows.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
+    per_seller = (rows.where(F.col("seller_id").isNotNull()).groupBy(*by, "seller_id")
                   .agg(_revenue(), F.count(F.lit(1)).alias("orders")))
-    return (top_k(per_seller, "revenue", "seller_id", k)
-            .select("seller_id", short_label("seller_id").alias("seller_label"),
+    return (top_k(per_seller, "revenue", "seller_id", k, by=by)
+            .select(*by, "seller_id", short_label("seller_id").alias("seller_label"),
                     "revenue", "orders"))
 
 
-def delivered_score_counts(rows: DataFrame) -> DataFrame:
+def delivered_score_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per non-null review score, in score order: ``review_score, n``."""
-    return value_counts(rows, "review_score").orderBy("review_score")
+    return value_counts(rows, "review_score", by=by).orderBy("review_score")
 
 
 def score_by_lateness(rows: DataFrame) -> DataFrame:
@@ -115,28 +121,32 @@ def score_by_lateness(rows: DataFrame) -> DataFrame:
             .orderBy("is_late"))
 
 
-def delivered_monthly_volume(rows: DataFrame) -> DataFrame:
+def delivered_monthly_volume(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per purchase month present: ``month, order_count``."""
-    return (value_counts(rows, month_key("order_purchase_timestamp"), "month", "order_count")
+    return (value_counts(rows, month_key("order_purchase_timestamp"), "month", "order_count", by)
             .orderBy("month"))
 
 
-def delay_box_by_score(rows: DataFrame, window: tuple[int, int] = (-10, 30)) -> DataFrame:
+def delay_box_by_score(rows: DataFrame, window: tuple[int, int] = (-10, 30), by: Sequence[str] = ()) -> DataFrame:
     """Box statistics of delay per review score, keeping delays inside ``window``.
 
     Rows outside the inclusive window are removed, not clipped.
     """
     kept = rows.where(F.col("delivery_delay_days").between(window[0], window[1]))
-    return box_stats(kept, "review_score", "delivery_delay_days")
+    if not by:
+        return box_stats(kept, "review_score", "delivery_delay_days")
+    scored = kept.where(F.col("review_score").isNotNull()).withColumn("group", F.struct(*by, "review_score"))
+    boxes = box_stats(scored, "group", "delivery_delay_days")
+    return boxes.select("group.*", *boxes.columns[1:])
 
 
-def order_payment_mix(rows: DataFrame) -> DataFrame:
+def order_payment_mix(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per first payment type with shares adding to 1: ``payment_type, n, share``."""
-    counts = value_counts(rows, "payment_type")
+    counts = value_counts(rows, "payment_type", by=by)
     # One row per payment type (a small fixed vocabulary): a global window
     # over it is cheap and the rows are scanned once.
-    return (counts.select("payment_type", "n",
-                          (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    return (counts.select(*by, "payment_type", "n",
+                          (F.col("n") / F.sum("n").over(Window.partitionBy(*by))).alias("share"))
             .orderBy(F.col("n").desc(), "payment_type"))
 
 
@@ -187,6 +197,14 @@ def monthly_late_rate_by_state(rows: DataFrame) -> DataFrame:
             .orderBy("customer_state", "month"))
 
 
+# Dashboard panels and the column that tells each panel's rows apart.
+PANELS = {
+    headline_kpis: None, delivered_monthly_volume: "month", delivered_score_counts: "review_score",
+    late_rate_by_state: "customer_state", delay_box_by_score: "review_score",
+    top_revenue_sellers: "seller_id", order_payment_mix: "payment_type",
+}
+
+
 def state_dashboard(rows: DataFrame, state: str | None = None) -> dict[str, DataFrame]:
     """All dashboard panels for one customer state, or for all when ``state`` is None.
 
@@ -195,12 +213,25 @@ def state_dashboard(rows: DataFrame, state: str | None = None) -> dict[str, Data
     """
     if state is not None:
         rows = rows.where(F.col("customer_state") == state)
-    return {
-        "headline_kpis": headline_kpis(rows),
-        "delivered_monthly_volume": delivered_monthly_volume(rows),
-        "delivered_score_counts": delivered_score_counts(rows),
-        "late_rate_by_state": late_rate_by_state(rows),
-        "delay_box_by_score": delay_box_by_score(rows),
-        "top_revenue_sellers": top_revenue_sellers(rows),
-        "order_payment_mix": order_payment_mix(rows),
-    }
+    return {panel.__name__: panel(rows) for panel in PANELS}
+
+
+def every_dashboard(rows: DataFrame) -> DataFrame:
+    """The numbers of all panels for every choice of the state filter, in one table.
+
+    Returns ``selected_state`` (null: all rows), ``panel``, ``item`` (what tells the panel's
+    rows apart, as text), ``measure`` and ``value``. Each row counts for its state and for all
+    rows, so every panel is computed once, not once per state.
+    """
+    choices = F.array_distinct(F.array("customer_state", F.lit(None)))
+    chosen = rows.withColumn("selected_state", F.explode(choices))
+    result = None
+    for panel, key in PANELS.items():
+        found = panel(chosen, by=["selected_state"])
+        measures = [name for name, kind in found.dtypes if name not in ("selected_state", key) and kind != "string"]
+        numbers = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                                     for m in measures]))
+        item = F.col(key).cast("string") if key else F.lit(None).cast("string")
+        part = found.select("selected_state", F.lit(panel.__name__).alias("panel"), item.alias("item"), numbers)
+        result = part if result is None else result.unionByName(part)
+    return result

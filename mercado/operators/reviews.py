@@ -86,3 +86,20 @@ def bad_comment_sample(reviews: DataFrame, n: int = 5, seed: int = 0,
         order.append(F.col(ORDINAL))
     return (candidates.orderBy(*order).limit(n)
             .select("order_id", "review_comment_message"))
+
+
+def bad_review_words(reviews: DataFrame) -> DataFrame:
+    """Which words customers use in bad reviews more than in others.
+
+    A word is a run of letters with their accents, in lower case; it counts once per comment.
+    Returns for every word ``bad_reviews`` and ``other_reviews`` that have it, ``bad_rate``,
+    and ``overall_bad_rate``, the bad share of all comments. A null score is not bad.
+    """
+    comments = (reviews.where(F.col("review_comment_message").isNotNull())
+                .select(F.coalesce(F.col("review_score") <= BAD_SCORE, F.lit(False)).alias("bad"),
+                        "review_comment_message"))
+    found = F.regexp_extract_all("review_comment_message", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    words = comments.select("bad", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("word"))
+    return (words.groupBy("word").agg(F.count_if("bad").alias("bad_reviews"),
+                                      F.count_if(~F.col("bad")).alias("other_reviews"), share(F.col("bad")).alias("bad_rate"))
+            .withColumn("overall_bad_rate", comments.agg(share(F.col("bad"))).scalar()))

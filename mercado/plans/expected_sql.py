@@ -499,4 +499,20 @@ FROM rows WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL GROUP BY
 SELECT customer_state, strftime(order_purchase_timestamp, '%Y-%m') AS month,
        count(*) AS order_count, {_LATE} AS late_rate
 FROM rows WHERE customer_state IS NOT NULL GROUP BY 1, 2"""),
+    "bad_review_words": r"""
+WITH comments AS (SELECT row_number() OVER () AS id, coalesce(review_score <= 2, false) AS bad,
+                         review_comment_message AS message
+                  FROM order_reviews WHERE review_comment_message IS NOT NULL),
+words AS (SELECT DISTINCT id, bad, lower(unnest(regexp_extract_all(message, '\p{L}[\p{L}\p{M}]*'))) AS word FROM comments)
+SELECT word, count(*) FILTER (bad) AS bad_reviews, count(*) FILTER (NOT bad) AS other_reviews,
+       avg(bad::int) AS bad_rate, (SELECT avg(bad::int) FROM comments) AS overall_bad_rate
+FROM words GROUP BY word""",
+    "buyer_cohort_retention": """
+WITH bought AS (SELECT DISTINCT customer_unique_id AS buyer, date_trunc('month', order_purchase_timestamp) AS month
+                FROM shop_orders JOIN shop_customers USING (customer_id)),
+firsts AS (SELECT buyer, min(month) AS first FROM bought GROUP BY 1),
+sizes AS (SELECT first, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort_month, date_diff('month', first, month) AS months_since_first,
+       count(*) AS buyers, cohort_size, count(*) / cohort_size AS retention
+FROM bought JOIN firsts USING (buyer) JOIN sizes USING (first) GROUP BY first, month, cohort_size""",
 }

@@ -37,6 +37,7 @@ from mercado.sources.tables import (
     ingest_raw_tables as _ingest,
 )
 from mercado.sources.tables import (
+    ingest_csv_tables,
     read_raw_table,
     read_raw_tables,
     read_table,
@@ -148,6 +149,19 @@ def build_order_master(spark: SparkSession, source_dir: str, out_path: str | Non
     return build_order_master_job(spark, source_dir, out_path)["master"]
 
 
+def build_master_from_csv(spark: SparkSession, paths: dict[str, str], out_dir: str | None = None
+                          ) -> DataFrame:
+    """The order master from headed CSV exports, one path per table name.
+
+    The exports are typed and written once; the master is built from those tables.
+    """
+    apply_session_conf(spark)
+    out_dir = out_dir or fresh_work_dir(spark, "from_csv")
+    typed = os.path.join(out_dir, "typed")
+    ingest_csv_tables(spark, paths, typed)
+    return build_order_master(spark, typed, os.path.join(out_dir, "master"))
+
+
 def build_order_features(spark: SparkSession, source_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     """Build and write the master, then the feature table from it; returns the features."""
@@ -331,6 +345,10 @@ def bad_comment_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.bad_comment_stats(_reviews(spark, source_dir))
 
 
+def bad_review_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.bad_review_words(_reviews(spark, source_dir))
+
+
 def bad_comment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.bad_comment_sample(_reviews(spark, source_dir))
 
@@ -397,6 +415,10 @@ def repeat_buyer_share(spark: SparkSession, source_dir: str) -> DataFrame:
                                         prepare.order_payment_totals(t["order_payments"]))
 
 
+def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geography.buyer_cohort_retention(_orders(spark, source_dir), _customers(spark, source_dir))
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return geography.approx_distinct_buyers_by_state(_customers(spark, source_dir))
 
@@ -472,6 +494,23 @@ def monthly_late_rate_by_state(spark: SparkSession, source_dir: str) -> DataFram
     return kpis.monthly_late_rate_by_state(delivered_rows(spark, source_dir, "customer_state"))
 
 
+def state_panels(spark: SparkSession, feature_table: str, state: str | None = None
+                 ) -> dict[str, DataFrame]:
+    """Every dashboard panel for one state, or for all, from a written feature table."""
+    apply_session_conf(spark)
+    return kpis.state_dashboard(read_table(spark, feature_table), state)
+
+
+def state_dashboard(spark: SparkSession, source_dir: str, feature_table: str | None = None) -> DataFrame:
+    """The numbers of all panels for every choice of the state filter.
+
+    They come from the written ``feature_table``; it is built first if none is given.
+    """
+    apply_session_conf(spark)
+    rows = read_table(spark, feature_table) if feature_table else build_order_features(spark, source_dir)
+    return kpis.every_dashboard(rows)
+
+
 # ---------------------------------------------------------------- features and models
 
 

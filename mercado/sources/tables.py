@@ -61,12 +61,14 @@ def read_raw_table(spark: SparkSession, source_dir: str, table: str,
 
     Tables whose reports take a "first value in input order" (``ORDERED_TABLES``)
     also get ``source_ordinal``; other tables are read without it, so their
-    scans never materialise row positions.
+    scans never materialise row positions. Tables written by the ingest keep the
+    positions that they had in their source.
     """
     raw = spark.read.parquet(table_path(source_dir, table))
     if with_ordinal is None:
         with_ordinal = table in ORDERED_TABLES
-    extra = [parquet_ordinal().alias(ORDINAL)] if with_ordinal else []
+    position = F.col(ORDINAL) if ORDINAL in raw.columns else parquet_ordinal().alias(ORDINAL)
+    extra = [position] if with_ordinal else []
     return raw.select(*typed_columns(raw, table), *extra)
 
 
@@ -95,7 +97,7 @@ def read_csv_tables(spark: SparkSession, paths: dict[str, str],
     multiline = set(multiline)
     for table, path in paths.items():
         reader = (spark.read.option("header", True).option("inferSchema", False)
-                  .option("mode", "FAILFAST").option("quote", '"').option("escape", '"')
+                  .option("mode", "FAILFAST").option("enforceSchema", False).option("quote", '"').option("escape", '"')
                   .option("multiLine", table in multiline))
         raw = reader.csv(path)
         cleaned = raw.select(*[
@@ -160,19 +162,17 @@ def verify_roundtrip(df: DataFrame, path: str, expected_rows: int | None = None)
     )
 
 
-def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Type the nine raw tables and write them under ``out_dir``.
+def write_typed_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write typed tables as ``<table>.parquet``, where every job can read them.
 
-    No row is dropped, deduplicated or reordered; each keeps its input position
-    in ``source_ordinal``. Returns one row per table: ``table_name``, ``n_rows``
-    (as written, repeats counted) and ``n_columns`` (declared columns).
+    Each row keeps its input position in ``source_ordinal``. Returns one row per table:
+    ``table_name``, ``n_rows`` (as written, repeats counted) and ``n_columns`` (declared columns).
     """
     parts = []
-    for table in TABLE_NAMES:
-        typed = read_raw_table(spark, source_dir, table, with_ordinal=True)
-        dest = os.path.join(out_dir, table)
+    for table, typed in tables.items():
+        dest = table_path(out_dir, table)
         typed.write.mode("overwrite").parquet(dest)
-        parts.append(spark.read.parquet(dest).agg(
+        parts.append(typed.sparkSession.read.parquet(dest).agg(
             F.lit(table).alias("table_name"),
             F.count(F.lit(1)).alias("n_rows"),
             F.lit(len(SCHEMAS[table].fields)).alias("n_columns"),
@@ -183,7 +183,15 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
     return result
 
 
-def read_ingested_tables(spark: SparkSession, ingested_dir: str,
-                         tables: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
-    """Typed tables written by :func:`ingest_raw_tables`, ordinal included."""
-    return {t: spark.read.parquet(os.path.join(ingested_dir, t)) for t in tables}
+def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Type the nine raw tables and write them under ``out_dir``.
+
+    No row is dropped, deduplicated or reordered. Returns what :func:`write_typed_tables` does.
+    """
+    return write_typed_tables({t: read_raw_table(spark, source_dir, t, with_ordinal=True)
+                               for t in TABLE_NAMES}, out_dir)
+
+
+def ingest_csv_tables(spark: SparkSession, paths: dict[str, str], out_dir: str) -> DataFrame:
+    """Type headed CSV exports, one path per table name, and write them under ``out_dir``."""
+    return write_typed_tables(read_csv_tables(spark, paths, multiline=paths), out_dir)

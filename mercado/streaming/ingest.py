@@ -40,8 +40,11 @@ def _prepare(spark: SparkSession) -> None:
 
 
 def read_table_stream(spark: SparkSession, landing: str, table: str,
-                      files_per_batch: int | None = 1) -> DataFrame:
-    """A file stream of one raw table with its declared schema, typed by column name."""
+                      files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of one raw table with its declared schema, typed by column name.
+
+    A batch takes all files that wait, or at most ``files_per_batch`` of them.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -82,11 +82,13 @@ def test_ingest_keeps_every_row_in_input_order(spark, small_dir):
         raw = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
         assert summary[name].n_rows == raw.count()
         assert summary[name].n_columns == len(SCHEMAS[name].fields)
-    typed = spark.read.parquet(os.path.join(out, "shop_orders"))
+    typed = spark.read.parquet(os.path.join(out, "shop_orders.parquet"))
     rows = typed.orderBy(F.col(ORDINAL)).select("order_id").collect()
     original = spark.read.parquet(os.path.join(small_dir, "shop_orders.parquet")) \
         .select("order_id").collect()
     assert rows == original
+    typed_master, master = (jobs.build_order_master(spark, folder).collect() for folder in (out, small_dir))
+    assert sorted(map(repr, typed_master)) == sorted(map(repr, master))
 
 
 def test_parse_timestamps_reads_wall_clock_and_rejects_garbage(spark):
