@@ -17,7 +17,7 @@ from mercado.llm.common import stored
 
 WINDOW_WORDS = 10
 RAREST = 2  # terms by which a phrase is looked up
-BLOCK_TERMS = 200_000  # terms sent to every task at once: about 10 MB
+BLOCK_TERMS = 200_000  # terms, or phrases to look up, sent to every task at once: 10 to 40 MB
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -44,7 +44,7 @@ def phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _in_blocks(terms: DataFrame) -> Iterator[DataFrame]:
-    """The terms in parts that are small enough to send to every task."""
+    """Rows with a ``term`` in parts that are small enough to send to every task."""
     parts = max(1, -(-terms.count() // BLOCK_TERMS))
     for i in range(parts):
         yield F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == i))
@@ -100,23 +100,25 @@ def find_phrases(index: DataFrame, looked_up: DataFrame, slack: int = 0) -> Data
     ``looked_up`` comes from :func:`rarest_terms`. With ``slack`` 0 only exact matches are
     returned. Otherwise also places where all looked-up terms stand within two ``slack``
     of their places in the phrase; one place may then be reported twice. Each match costs
-    a row for each looked-up term, never a row for a pair of positions.
+    a row for each looked-up term, never a row for a pair of positions. If only exact matches
+    count, positions among other words leave their lists before these are intersected.
     """
     start = F.col("position") - F.col("place")
     text = _plain(F.concat_ws(" ", F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1,
                                            F.col("length"))))
-    near = F.floor(start / slack) if slack else start
-    found = index.join(looked_up, "term").select(
+    near = F.floor(F.col("start") / slack) if slack else F.col("start")
+    lists = _union([index.join(part, "term").select(
         "doc_id", "phrase", "length", "place", start.alias("start"),
-        ((text == F.col("phrase")) & (start >= 0)).alias("exact"),
-        F.explode(F.array(near, near - 1) if slack else F.array(near)).alias("near"))
+        ((text == F.col("phrase")) & (start >= 0)).alias("exact")) for part in _in_blocks(looked_up)])
+    found = lists.where(F.lit(slack > 0) | F.col("exact")).withColumn("near", F.explode(
+        F.array(near, near - 1) if slack else F.array(near)))
     wanted = F.least(F.col("length"), F.lit(looked_up.groupBy("phrase").count()
                                             .agg(F.coalesce(F.max("count"), F.lit(1))).first()[0]))
     met = (found.groupBy("doc_id", "phrase", "length", "near")
            .agg(F.count_distinct("place").alias("terms"), F.max("exact").alias("exact"),
                 F.coalesce(F.min(F.when(F.col("exact"), F.col("start"))), F.min("start")).alias("start"))
            .where(F.col("terms") == wanted))
-    return met.where(F.lit(slack > 0) | F.col("exact")).select("doc_id", "phrase", "length", "start", "exact")
+    return met.select("doc_id", "phrase", "length", "start", "exact")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
