@@ -13,14 +13,16 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from mercado.llm.passages import (
+    SHARD_BYTES,
     covered,
-    distinct_segments,
     find_segments,
+    repeated_windows,
     suffix_order,
     without_passages,
 )
 
 PASSAGE_WORDS = 50
+_WORD_BYTES = 6  # about what a word and its blank take
 _QUERIES = 1 << 18  # passages that are searched together
 
 
@@ -121,19 +123,22 @@ def _cutter(text: bytes):
     return lambda start, end: b" ".join(words[start:end])
 
 
-def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove every word that lies in ``length`` consecutive words which an earlier document has.
 
     Earlier means a smaller ``doc_id``; ids must name one text each. Words are parted by
     ASCII white space, and whole texts are read. All passages are judged on the given texts,
     not on what is left of them. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``
     (the other words, parted by one space, as UTF-8) for every row. Null, empty and short
-    texts lose nothing.
+    texts lose nothing. About ``shard_bytes`` of text are indexed together.
     """
-    found = find_segments(docs, lambda text: _hashes(text.split()), length)
-    shards = distinct_segments(found, docs, _cutter, length, symbol_bytes=6)
-    repeated = shards.groupBy("shard").applyInPandas(
-        lambda group: _first_ids(group, length), "anchor long, segment long, low long, high long, above long")
+
+    def symbols(text: bytes) -> np.ndarray:
+        return _hashes(text.split())
+
+    found = find_segments(docs, symbols, length, common=shard_bytes // (2 * length * _WORD_BYTES))
+    repeated = repeated_windows(found, docs, symbols, _cutter, length, _WORD_BYTES, shard_bytes,
+                                lambda group: _first_ids(group, length), earlier=True)
 
     def rewrite(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
         words = text.split()

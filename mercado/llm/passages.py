@@ -4,6 +4,8 @@ Only text around a repeated anchor can hold a repeated passage. The anchor of a
 ``length`` symbols is the run inside it with the smallest hash, so equal windows have equal
 anchors. Neighbouring windows with one anchor form a segment. Equal segments are counted
 once, and an index then needs to look only at segments whose anchor occurs more than once.
+Where more different segments share an anchor than one task should hold, as around a passage
+that a large part of all documents have, their windows are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.llm.common import stored
@@ -22,9 +25,10 @@ from mercado.llm.common import stored
 _ZSTD = 3  # level at which texts are compressed for a shuffle
 Symbols = Callable[[bytes], np.ndarray]  # a text as one 64-bit number for each symbol
 Cutter = Callable[[bytes], Callable[[int, int], bytes]]  # takes a stretch of symbols out of a text
+_RUNS = "anchor long, segment long, low long, high long, above long"
 _STRETCH = 1 << 20  # windows that are looked at together
 _BASE = 0x9E3779B97F4A7C15
-_SHARD_BYTES = 4 << 20
+SHARD_BYTES = 4 << 20  # text that is indexed together
 
 
 @cache
@@ -68,10 +72,18 @@ def segments(codes: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, 4), np.int64)
 
 
-def find_segments(docs: DataFrame, symbols: Symbols, length: int) -> DataFrame:
+def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each window of a segment's symbols."""
+    up, down = _powers(_STRETCH + length + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(codes)], dtype=np.uint64)))
+    return _mixed((sums[length:] - sums[:-length]) * down[: len(codes) - length + 1]).view(np.int64)
+
+
+def find_segments(docs: DataFrame, symbols: Symbols, length: int, common: int) -> DataFrame:
     """Store the segments of all texts whose anchor occurs more than once in the table.
 
-    Returns ``anchor``, ``segment``, ``doc_id``, ``start`` and ``windows``.
+    Returns ``anchor``, ``segment``, ``doc_id``, ``start``, ``windows`` and ``common``: whether
+    the anchor occurs more than ``common`` times.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,24 +101,72 @@ def find_segments(docs: DataFrame, symbols: Symbols, length: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     every = stored(texts.mapInArrow(find, "doc_id long, anchor long, segment long, start long, windows long"),
                    "segments")
-    twice = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    twice = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("anchor", (F.col("n") > common).alias("common")), "anchors")  # so that a join can split hot ones
     return stored(every.join(twice, "anchor"), "repeated_anchors")
 
 
-def distinct_segments(found: DataFrame, docs: DataFrame, cutter: Cutter, length: int,
-                      symbol_bytes: int) -> DataFrame:
-    """Each different segment once, with its text, dealt to shards by its anchor.
+def repeated_windows(found: DataFrame, docs: DataFrame, symbols: Symbols, cutter: Cutter, length: int,
+                     symbol_bytes: int, shard_bytes: int, search: Callable[[pd.DataFrame], pd.DataFrame],
+                     earlier: bool) -> DataFrame:
+    """The windows in segments that occur more than once, as runs for :func:`without_passages`.
 
-    Adds ``n`` (how often it occurs), ``first_id`` (the smallest ``doc_id`` that has it) and
-    ``shard``. A symbol takes about ``symbol_bytes`` bytes of text.
+    ``search`` gets the different segments of one shard and returns their runs. With
+    ``earlier`` a run holds for documents after the first that has it, else for all. A symbol
+    takes about ``symbol_bytes`` bytes of text.
     """
     once = stored(found.groupBy("anchor", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("at")), "distinct")
-    shards = max(1, once.agg(F.coalesce(F.sum(F.col("at.windows") + length), F.lit(0))).first()[0]
-                 * symbol_bytes // _SHARD_BYTES)
-    wanted = once.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "windows")).alias("at"),
+        F.first("common").alias("common")), "distinct")
+    size = F.coalesce(F.sum(F.col("at.windows") + length), F.lit(0)) * symbol_bytes
+    crowded = stored(once.where("common").groupBy("anchor").agg(size.alias("size"))
+                     .where(F.col("size") > shard_bytes).select("anchor"), "crowded")
+    counted = None
+    if not crowded.isEmpty():
+        counted = _counted_windows(once.join(crowded, "anchor"), docs, symbols, length, earlier)
+        once = once.join(crowded, "anchor", "left_anti")
+    shards = max(1, once.agg(size).first()[0] // shard_bytes)
+    indexed = (_segment_texts(once, docs, cutter, length)
+               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(search, _RUNS))
+    return indexed if counted is None else indexed.unionByName(counted)
+
+
+def _wanted(once: DataFrame) -> DataFrame:
+    """The segments to read from each document."""
+    return once.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
         "anchor", "segment", "n", F.col("at.start").alias("start"), F.col("at.windows").alias("windows"))).alias("wanted"))
 
+
+def _counted_windows(once: DataFrame, docs: DataFrame, symbols: Symbols, length: int, earlier: bool) -> DataFrame:
+    """Repeated windows by their hashes, which are added up before any shuffle."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for doc_id, text, parts in zip(*(batch.column(i) for i in range(3)), strict=True):
+                codes, parts = symbols(unpack(text.as_py())), parts.as_py()
+                sizes = [p["windows"] for p in parts]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat([p[name] for p in parts], sizes)) for name in ("anchor", "segment", "n")),
+                     pa.array(np.full(sum(sizes), doc_id.as_py())), pa.array(np.concatenate([np.arange(n) for n in sizes])),
+                     pa.array(np.concatenate([window_hashes(
+                         codes[p["start"]: p["start"] + p["windows"] + length - 1], length) for p in parts]))],
+                    ["anchor", "segment", "n", "first_id", "place", "window"])
+
+    windows = stored(_compressed(docs).join(_wanted(once), "doc_id").mapInArrow(
+        read, "anchor long, segment long, n long, first_id long, place long, window long"), "windows")
+    first = F.min("first_id") if earlier else F.lit(None).cast("long")
+    again = (windows.groupBy("anchor", "window").agg(F.sum("n").alias("times"), first.alias("above"))
+             .where("times > 1").drop("times"))
+    row = F.row_number().over(Window.partitionBy("anchor", "segment", "above").orderBy("place"))
+    return (windows.join(again, ["anchor", "window"]).withColumn("run", F.col("place") - row)
+            .groupBy("anchor", "segment", "above", "run").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+            .select("anchor", "segment", "low", "high", "above"))
+
+
+def _segment_texts(once: DataFrame, docs: DataFrame, cutter: Cutter, length: int) -> DataFrame:
+    """Each different segment with its text, ``n`` (how often it occurs) and ``first_id``, the first document's."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, unpack = [], zstandard.ZstdDecompressor().decompress
@@ -119,9 +179,8 @@ def distinct_segments(found: DataFrame, docs: DataFrame, cutter: Cutter, length:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
                                              ["anchor", "segment", "n", "first_id", "windows", "text"])
 
-    return (_compressed(docs).join(wanted, "doc_id").mapInArrow(
+    return _compressed(docs).join(_wanted(once), "doc_id").mapInArrow(
         read, "anchor long, segment long, n long, first_id long, windows long, text binary")
-            .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))))
 
 
 def _compressed(docs: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from mercado.llm.passages import (
+    SHARD_BYTES,
     covered,
-    distinct_segments,
     find_segments,
+    repeated_windows,
     suffix_order,
     without_passages,
 )
@@ -112,19 +113,23 @@ def _repeated_runs(group: pd.DataFrame, length: int) -> pd.DataFrame:
     return runs[again[change]].assign(above=None)
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = STRING_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which starts anywhere else too.
 
     Texts are read whole as UTF-8, strings do not cross documents, and overlapping ones
     count. All are judged on the given texts, not on what is left of them. Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the other
     bytes) for every row; ids must name one text each. Null, empty and short texts lose nothing.
+    About ``shard_bytes`` of text are indexed together.
     """
     table = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)  # a number for each byte value
-    found = find_segments(docs, lambda text: table[np.frombuffer(text, np.uint8)], length)
-    shards = distinct_segments(found, docs, lambda text: lambda start, end: text[start:end], length, symbol_bytes=1)
-    repeated = shards.groupBy("shard").applyInPandas(
-        lambda group: _repeated_runs(group, length), "anchor long, segment long, low long, high long, above long")
+
+    def symbols(text: bytes) -> np.ndarray:
+        return table[np.frombuffer(text, np.uint8)]
+
+    found = find_segments(docs, symbols, length, common=shard_bytes // (2 * length))
+    repeated = repeated_windows(found, docs, symbols, lambda text: lambda start, end: text[start:end], length, 1,
+                                shard_bytes, lambda group: _repeated_runs(group, length), earlier=False)
 
     def rewrite(text: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
         if not spans:

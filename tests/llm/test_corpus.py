@@ -122,8 +122,9 @@ def _gone(flags, starts, length):
     return flags
 
 
-def test_repeated_passages_are_removed(docs):
-    first, found = {}, {r.doc_id: r for r in fm_index.drop_repeated_passages(docs, 20).collect()}
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 300])  # 300: too few for most anchors
+def test_repeated_passages_are_removed(docs, shard_bytes):
+    first, found = {}, {r.doc_id: r for r in fm_index.drop_repeated_passages(docs, 20, shard_bytes).collect()}
     for i, text in sorted(_texts(docs).items()):
         words = text.encode().split()
         starts = [k for k in range(len(words) - 19) if first.setdefault(tuple(words[k:k + 20]), i) < i]
@@ -133,10 +134,11 @@ def test_repeated_passages_are_removed(docs):
     assert sum(r.n_removed for r in found.values()) > 100
 
 
-def test_repeated_strings_are_removed(docs):
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 150])  # 150: too few for most anchors
+def test_repeated_strings_are_removed(docs, shard_bytes):
     texts = {i: t.encode() for i, t in _texts(docs).items()}
     seen = Counter(t[k:k + 64] for t in texts.values() for k in range(len(t) - 63))
-    found = {r.doc_id: r for r in suffix_levels.drop_repeated_strings(docs, 64).collect()}
+    found = {r.doc_id: r for r in suffix_levels.drop_repeated_strings(docs, 64, shard_bytes).collect()}
     for i, text in texts.items():
         gone = _gone([False] * len(text), [k for k in range(len(text) - 63) if seen[text[k:k + 64]] > 1], 64)
         spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
