@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import minutes_between, month_key, weekday_number
-from mercado.operators.prepare import MASTER_COLUMNS, with_delivery_delay
+from mercado.operators.prepare import MASTER_COLUMNS, order_master, with_delivery_delay
 
 HISTORY_COLUMNS = ["seller_prior_orders", "seller_avg_score", "seller_late_rate"]
 
@@ -31,6 +31,9 @@ HISTORY_COLUMNS = ["seller_prior_orders", "seller_avg_score", "seller_late_rate"
 HISTORY_INPUTS = ["order_id", "seller_id", "order_purchase_timestamp",
                   "order_delivered_customer_date", "order_estimated_delivery_date", "review_score"]
 
+# Orders still under way have one of these, exactly, and no delivery date.
+OPEN_STATUSES = ["created", "approved", "invoiced", "processing", "shipped"]
+
 FEATURE_COLUMNS = [
     *MASTER_COLUMNS,
     "delivery_delay_days", "is_late", "approval_minutes",
@@ -78,15 +81,15 @@ def prior_event_totals(events: DataFrame, probes: DataFrame, key: str, sums: lis
                                  for c in sums]))
 
 
-def _seller_probe_history(master: DataFrame) -> DataFrame:
-    """History per distinct (seller_id, order_purchase_timestamp) of non-null sellers."""
+def _seller_probe_history(master: DataFrame, asked: DataFrame) -> DataFrame:
+    """History in ``master`` for each distinct (seller_id, order_purchase_timestamp) of ``asked``."""
     rows = with_delivery_delay(master).where(F.col("seller_id").isNotNull())
     events = rows.select(
         "seller_id", F.col("order_delivered_customer_date").alias("ts"),
         F.lit(1).alias("cnt"), F.col("is_late").cast("int").alias("late"),
         F.col("review_score").alias("score_sum"),
         F.col("review_score").isNotNull().cast("int").alias("score_n"))
-    probes = rows.select("seller_id", F.col("order_purchase_timestamp").alias("ts")).distinct()
+    probes = asked.select("seller_id", F.col("order_purchase_timestamp").alias("ts")).distinct()
     totals = prior_event_totals(events, probes, "seller_id", ["cnt", "late", "score_sum", "score_n"])
     cnt, late = F.col("cnt"), F.col("late")
     return totals.select(
@@ -96,8 +99,8 @@ def _seller_probe_history(master: DataFrame) -> DataFrame:
         F.when(cnt > 0, late / cnt).alias("seller_late_rate"))
 
 
-def with_seller_history(master: DataFrame) -> DataFrame:
-    """Add the seller's prior record to every master row.
+def with_seller_history(rows: DataFrame, master: DataFrame | None = None) -> DataFrame:
+    """Add the seller's prior record to every row, by default of the master itself.
 
     Over master rows of the same non-null seller delivered strictly before this
     row's purchase (review fan-out and repeated orders count):
@@ -105,11 +108,11 @@ def with_seller_history(master: DataFrame) -> DataFrame:
     scores) and ``seller_late_rate`` (share late); both rates are null when
     there are none, and a null seller has 0 prior orders and null rates.
     """
-    history = _seller_probe_history(master)
-    joined = master.join(history, ["seller_id", "order_purchase_timestamp"], "left")
+    history = _seller_probe_history(rows if master is None else master, rows)
+    joined = rows.join(history, ["seller_id", "order_purchase_timestamp"], "left")
     return (joined.withColumn("seller_prior_orders",
                               F.coalesce(F.col("seller_prior_orders"), F.lit(0).cast("bigint")))
-            .select(*master.columns, *HISTORY_COLUMNS))
+            .select(*rows.columns, *HISTORY_COLUMNS))
 
 
 def seller_history(master: DataFrame) -> DataFrame:
@@ -118,6 +121,17 @@ def seller_history(master: DataFrame) -> DataFrame:
         "order_id", "seller_id", "order_purchase_timestamp", *HISTORY_COLUMNS)
 
 
+def with_purchase_timing(rows: DataFrame) -> DataFrame:
+    """Add ``approval_minutes``, ``purchase_month``, ``purchase_weekday`` and ``purchase_hour``."""
+    purchase = F.col("order_purchase_timestamp")
+    return rows.withColumns({
+        "approval_minutes": minutes_between("order_approved_at", "order_purchase_timestamp"),
+        "purchase_month": month_key(purchase),
+        "purchase_weekday": weekday_number(purchase),
+        "purchase_hour": F.hour(purchase).cast("int"),
+    })
+
+
 def order_features(master: DataFrame) -> DataFrame:
     """The feature table: every master column plus delivery, timing and history.
 
@@ -125,11 +139,20 @@ def order_features(master: DataFrame) -> DataFrame:
     null if either time is null), ``purchase_month`` (``yyyy-MM``),
     ``purchase_weekday`` (0 = Monday), ``purchase_hour`` and the seller history.
     """
-    purchase = F.col("order_purchase_timestamp")
-    timed = with_delivery_delay(master).withColumns({
-        "approval_minutes": minutes_between("order_approved_at", "order_purchase_timestamp"),
-        "purchase_month": month_key(purchase),
-        "purchase_weekday": weekday_number(purchase),
-        "purchase_hour": F.hour(purchase).cast("int"),
-    })
-    return with_seller_history(timed).select(*FEATURE_COLUMNS)
+    return with_seller_history(with_purchase_timing(with_delivery_delay(master))).select(*FEATURE_COLUMNS)
+
+
+def open_order_features(tables: dict[str, DataFrame], master: DataFrame) -> DataFrame:
+    """One row for each order still under way, with the feature columns known by its approval.
+
+    Copies of an order count once. Columns are defined as in :func:`order_features`, and the
+    seller's record is that of the delivered orders in ``master``. What an order lacks is null.
+    """
+    orders = tables["shop_orders"]
+    under_way = (orders.where(F.col("order_status").isin(OPEN_STATUSES) & F.col("order_id").isNotNull()
+                              & F.col("order_delivered_customer_date").isNull())
+                 .groupBy("order_id").agg(F.min(F.struct(*[c for c in orders.columns if c != "order_id"])).alias("o"))
+                 .select("order_id", "o.*"))
+    known = [c for c in MASTER_COLUMNS if not c.startswith("review_") and c != "is_bad_review"]
+    rows = order_master(tables, columns=known, orders=under_way).dropDuplicates(["order_id"])  # one for each review
+    return with_seller_history(with_purchase_timing(rows), master)

@@ -6,6 +6,7 @@
   and recall of the bad class at probability 0.5;
 * forest importances ranked per input column;
 * a forest that ranks the pre-delivery drivers of late delivery;
+* a forest that gives open orders their probability of arriving late;
 * batch scoring with a saved pipeline.
 
 Each model is a ``Pipeline`` whose first stage casts the inputs and fills
@@ -43,6 +44,9 @@ LATE_INPUTS = [
 ]
 LATE_CATEGORIES = ["customer_state", "seller_state"]
 
+# Inputs known when an order is approved. Earlier orders' reviews may be written later.
+RISK_INPUTS = [c for c in LATE_INPUTS if c != "seller_avg_score"]
+
 TRAIN_SHARE = 0.8
 SEED = 42
 
@@ -188,21 +192,41 @@ def ranked_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return df.select("feature", "importance", F.row_number().over(order).cast("int").alias("rank"))
 
 
-def late_delivery_drivers(spark: SparkSession, features: DataFrame, model_path: str,
-                          seed: int = SEED) -> DataFrame:
-    """Fit and save a forest on ``is_late`` from pre-delivery inputs; rank its inputs."""
-    examples = with_class_weights(labelled(with_pre_delivery_columns(features), "is_late"),
-                                  "label")
-    medians = input_medians(examples, LATE_INPUTS)
+def _fit_late_forest(examples: DataFrame, inputs: list[str], model_path: str, seed: int) -> PipelineModel:
+    """Fit a forest to ``label`` and ``weight``, and save it."""
+    medians = input_medians(examples, inputs)
     # A tree needs a bin for each value of its largest category, and one for unseen values.
     values = examples.agg(*(F.count_distinct(c) for c in LATE_CATEGORIES)).first()
-    pipeline = Pipeline(stages=[*_prep_stages(LATE_INPUTS, medians, LATE_CATEGORIES),
+    pipeline = Pipeline(stages=[*_prep_stages(inputs, medians, LATE_CATEGORIES),
                                 RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight",
         numTrees=100, maxDepth=6, minInstancesPerNode=20, maxBins=max(32, *(n + 2 for n in values)), seed=seed)])
     model = pipeline.fit(examples)
     model.write().overwrite().save(model_path)
-    return ranked_importances(spark, model)
+    return model
+
+
+def late_delivery_drivers(spark: SparkSession, features: DataFrame, model_path: str,
+                          seed: int = SEED) -> DataFrame:
+    """Fit and save a forest on ``is_late`` from pre-delivery inputs; rank its inputs."""
+    examples = with_class_weights(labelled(with_pre_delivery_columns(features), "is_late"), "label")
+    return ranked_importances(spark, _fit_late_forest(examples, LATE_INPUTS, model_path, seed))
+
+
+def fit_late_risk(features: DataFrame, model_path: str, seed: int = SEED) -> None:
+    """Fit and save a forest on ``is_late`` from what is known when an order is approved.
+
+    All rows weigh the same, so that its probabilities follow the real share of late orders.
+    """
+    examples = labelled(with_pre_delivery_columns(features), "is_late").withColumn("weight", F.lit(1.0))
+    _fit_late_forest(examples, RISK_INPUTS, model_path, seed)
+
+
+def late_risk(model_path: str, open_orders: DataFrame) -> DataFrame:
+    """Each open order's ``late_probability`` by a saved forest."""
+    scored = PipelineModel.load(model_path).transform(with_pre_delivery_columns(open_orders))
+    return scored.select("order_id", "order_status", "seller_id", "order_estimated_delivery_date",
+                         vector_to_array("probability")[1].alias("late_probability"))
 
 
 def score_orders(model_path: str, features: DataFrame) -> DataFrame:

@@ -148,14 +148,15 @@ def with_delivery_delay(df: DataFrame) -> DataFrame:
 
 def order_master(tables: dict[str, DataFrame], item_totals: DataFrame | None = None,
                  payment_totals: DataFrame | None = None,
-                 columns: Iterable[str] = MASTER_COLUMNS) -> DataFrame:
+                 columns: Iterable[str] = MASTER_COLUMNS, orders: DataFrame | None = None) -> DataFrame:
     """The order-level analysis table, of 29 columns (``MASTER_COLUMNS``) or those asked for.
 
     One row per cleaned order and review; an order without reviews appears
     once. The whole order's money and review go with the seller and product of
     its first item. Lookup keys are unique, so a table that gives none of
     ``columns`` is not joined. Per-order totals already computed (and perhaps
-    persisted) by the caller can be passed in instead of being aggregated again.
+    persisted) by the caller can be passed in instead of being aggregated again,
+    and so can other ``orders`` than the cleaned delivered ones.
     """
     columns = list(columns)
     needed = set(columns)
@@ -181,7 +182,7 @@ def order_master(tables: dict[str, DataFrame], item_totals: DataFrame | None = N
     needed |= {key for key, table in joins if table is not None}
     joins.insert(0, ("customer_id", lookup("shop_customers", "customer_id", "customer_state", "customer_city",
                                            "customer_zip_code_prefix")))
-    master = delivered_orders(tables["shop_orders"]).select(*ORDER_COLUMNS)
+    master = (delivered_orders(tables["shop_orders"]) if orders is None else orders).select(*ORDER_COLUMNS)
     if needed & {"n_items", "total_price", "total_freight", "seller_id", "product_id"}:
         items = item_totals if item_totals is not None else order_item_totals(tables["order_items"])
         master = master.join(items, "order_id", "left")

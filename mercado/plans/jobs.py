@@ -579,3 +579,19 @@ def late_delivery_drivers(spark: SparkSession, source_dir: str, out_dir: str | N
     out_dir = out_dir or fresh_work_dir(spark, "late_drivers")
     feats = _features(spark, source_dir, out_dir)
     return models.late_delivery_drivers(spark, feats, os.path.join(out_dir, "late_forest"))
+
+
+def open_order_late_risk(spark: SparkSession, source_dir: str, model_path: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Predict which orders still under way will arrive late, and write the predictions.
+
+    Without ``model_path`` a forest is first fitted to the delivered orders and saved.
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "open_order_risk")
+    feats = _features(spark, source_dir, out_dir)
+    if model_path is None:
+        model_path = os.path.join(out_dir, "late_risk_forest")
+        models.fit_late_risk(feats, model_path)
+    path = os.path.join(out_dir, "predictions")
+    write_table(models.late_risk(model_path, features.open_order_features(_tables(spark, source_dir), feats)), path)
+    return read_table(spark, path)
