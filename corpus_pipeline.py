@@ -18,8 +18,14 @@ from mercado.session import fresh_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents without a recognisable language: null texts and those without a letter."""
-    found = language.identify(F.col("text"), language.learn_profiles(docs))
+    """Reject documents that cannot have a language: null texts and those without a letter.
+
+    A corpus without labels teaches no profiles, so only the letters are looked for then.
+    """
+    profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
+    if not profiles:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify(F.col("text"), profiles)
     return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -100,6 +100,17 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, l
     return profiles
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for a null one."""
+
+    @F.arrow_udf("boolean")
+    def of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array([any(map(str.isalpha, t.as_py() or "")) for t in batch], pa.bool_())
+
+    return of(text)
+
+
 def identify(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Column:
     """``lang_pred`` and ``score`` of each text, as a struct.
 

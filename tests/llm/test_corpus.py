@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercado.llm import (
     decontaminate,
     fm_index,
@@ -155,6 +156,14 @@ def test_languages_are_told_apart(docs):
     assert [tuple(r.f) for r in nothing] == [("und", 0.0)]
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_a_corpus_without_labels_keeps_its_texts(spark, docs, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(_texts(docs)) - {1000, 1001, 1002}
+
+
 def test_pieces_and_sequences(docs):
     from tokenizers import Tokenizer
 
