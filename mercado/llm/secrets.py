@@ -1,7 +1,8 @@
 """Secrets in documents: random strings that a trained forest tells from harmless ones.
 
-Candidates are long runs of key characters. Their length, character transitions, share of
-dictionary words, path and neighbouring words decide whether they are reported.
+Candidates are long runs of key characters, and all values assigned to names such as
+``password``. Their length, character transitions, share of dictionary words, path and
+neighbouring words decide whether they are reported.
 """
 
 from __future__ import annotations
@@ -20,28 +21,58 @@ NEIGHBOURS = 3
 TRAINING_ROWS = 100_000
 DICTIONARY_WORDS = 1_000
 MASK = "[secret]"
-_NUMBERS = ["length", "distinct", "digits", "transitions", "case_changes", "dictionary", "assigned"]
-_NAMED = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+_NUMBERS = ["length", "distinct", "digits", "symbols", "transitions", "case_changes", "dictionary", "assigned",
+            "credential", "quoted", "prose"]
+_SPACE = r"[\x20\x09-\x0D]+"
+# A credential's name, a type if one is declared, the operator and the opening quote.
+_NAMED = (r"(?i)((?:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential"
+          r"|auth(?!or(?!i[sz])))[\w.-]*+[\\\"'\[\])]*+(?:[ \t]*+:[ \t]*+[\w.|\[\]]++(?=[ \t]*+=))?+"
+          r"[ \t]*+[=:]++>?+[ \t]*+(?:\"{3}|'{3}|[\"'`])?+)")
+ASSIGNED = _NAMED + (r"((?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"
+                     r"|(?![\"'`])\S*[^\s;,.)\]}\"'`])")
+_MARK = "\uffff"  # no character, so it can mark a place in a text
+_REFERENCE = (r"(?i)^((none|null|nil|undefined|true|false|yes|no|str|string|int|bool|bytes|any|required|optional)$"
+              r"|[\w.]+[(\[]|(self|this|args|config|settings|os|process)\.|\$[{(A-Z_]|[<{%]|[*.x-]+$)")
 _SAMPLE = r"(?i)(example|sample|dummy|changeme|placeholder|xxxx|0000000|1234567)"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every run of 16 or more key characters with a digit, in whole texts.
+    """Every run of 16 or more key characters with a digit, and every value of a credential's name.
 
-    Returns ``doc_id``, ``position`` (in words parted by white space), ``value``, ``path``
-    (the document's ``source``) and ``neighbours``, up to three words to either side.
+    Whole texts are read. Assigned values may have any length and characters, and blanks if
+    they are quoted. Returns ``doc_id``, ``position`` (in words parted by white space),
+    ``value``, ``lead``, ``path`` (the document's ``source``) and the neighbours ``before``
+    and ``after``, up to three words each. ``lead`` is the text that assigns a value too plain
+    to be known by itself elsewhere, and otherwise empty.
     """
-    path = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
-    words = (docs.where(F.col("text").rlike(CANDIDATE))
-             .select("doc_id", path.alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
-             .select("*", F.posexplode("words").alias("position", "word")).where(F.col("word").rlike(CANDIDATE)))
-    before = F.slice("words", F.greatest(F.col("position") - NEIGHBOURS, F.lit(0)) + 1,
-                     F.least("position", F.lit(NEIGHBOURS)))
-    after = F.slice("words", F.col("position") + 2, F.lit(NEIGHBOURS))
-    values = F.explode(F.array_distinct(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
-    prefix = F.array(F.regexp_extract("word", r"^(.*?[=:])", 1))  # a name joined to its value
-    return words.select("doc_id", "position", values.alias("value"), F.coalesce("path", F.lit("")).alias("path"),
-                        F.concat(before, prefix).alias("before"), after.alias("after"))
+    path = F.coalesce(F.col("source").cast("string") if "source" in docs.columns else F.lit(None), F.lit(""))
+    texts = docs.select("doc_id", "text", path.alias("path"), F.split("text", _SPACE).alias("words"))
+    runs = (texts.where(F.col("text").rlike(CANDIDATE))
+            .select("doc_id", "path", "words", F.posexplode("words").alias("position", "word"))
+            .where(F.col("word").rlike(CANDIDATE))
+            .select("doc_id", "path", "words", "position", F.lit("").alias("lead"), F.explode(F.array_distinct(
+                F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))).alias("value")))
+    marked = F.regexp_replace(F.translate("text", _MARK, "\ufffe"), ASSIGNED, f"$1{_MARK}$2")
+    places = F.flatten(F.transform(F.split(marked, _SPACE), lambda word, i: F.array_repeat(
+        i, F.regexp_count(word, F.lit(_MARK)))))
+    leads, values = (F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(group)) for group in (1, 2))
+    telling = r"(?s)^(?=.*[0-9]).{8,}$"
+    assigned = (texts.where(F.col("text").rlike(ASSIGNED))
+                .select("doc_id", "path", "words", F.arrays_zip(
+                    places.alias("position"), leads.alias("lead"), values.alias("value")).alias("found"))
+                .select("doc_id", "path", "words", F.explode(F.array_distinct(F.transform("found", lambda x: F.struct(
+                    x["position"].alias("position"),
+                    F.when(x["value"].rlike(telling), "").otherwise(x["lead"]).alias("lead"),
+                    x["value"].alias("value"))))).alias("found"))
+                .select("doc_id", "path", "words", "found.*")
+                .where(~F.col("value").rlike(f"^{CANDIDATE}$")))  # those are among the runs
+    position = F.col("position")
+    before = F.slice("words", F.greatest(position - NEIGHBOURS, F.lit(0)) + 1, F.least(position, F.lit(NEIGHBOURS)))
+    word, first = F.get("words", position), F.get(F.split("value", _SPACE), F.lit(0))
+    joined = F.substring(word, F.lit(1), F.instr(word, first) - 1)  # a name joined to its value
+    return runs.unionByName(assigned).select(
+        "doc_id", "position", "value", "lead", "path", F.concat(before, F.array(joined)).alias("before"),
+        F.slice("words", position + 2, F.lit(NEIGHBOURS)).alias("after"))
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -66,23 +97,34 @@ def features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.select(
         "*", size.cast("double").alias("length"),
         (F.size(F.array_distinct(F.split(value, ""))) / size).alias("distinct"),
-        share("[0-9]").alias("digits"),
+        share("[0-9]").alias("digits"), share("[^A-Za-z0-9]").alias("symbols"),
         share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])").alias("transitions"),
         share("[a-z](?=[A-Z])|[A-Z](?=[a-z])").alias("case_changes"),
         covered.alias("dictionary"), named.rlike(r"[=:]\W*$").cast("double").alias("assigned"),
+        named.rlike(_NAMED + "$").cast("double").alias("credential"),
+        named.rlike("[\"'`]$").cast("double").alias("quoted"), _in_prose().cast("double").alias("prose"),
         F.split(F.lower("path"), r"[^a-z]+").alias("path_words"), around.alias("near_words"))
 
 
+def _in_prose() -> Column:
+    """Whether a value is a bare word that a sentence goes on after, as in "the secret: never give up"."""
+    follows = F.coalesce(F.get("after", F.lit(0)), F.lit("")).rlike("^[a-z]+[,.]?$")
+    return F.col("value").rlike("^[A-Za-z]+$") & follows & ~F.concat_ws(" ", "before").rlike("[\"'`]$")
+
+
 def labelled(found: DataFrame) -> DataFrame:
     """Findings whose nature is plain, with ``label`` 1 for secrets and 0 for harmless ones.
 
-    A mixed value assigned to a name such as ``token`` or ``password`` is a secret. Plain
-    numbers, numbered words and placeholders are harmless. All others are left out.
+    A value that is quoted, or has letters and digits, and is assigned to a name such as
+    ``token`` or ``password`` is a secret. Plain numbers, numbered words, placeholders, and constants, calls and words of
+    a sentence after such a name are harmless. All others are left out.
     """
-    named = F.concat_ws(" ", "before").rlike(_NAMED + r"\W*[=:]\W*$")
-    mixed = F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike(_SAMPLE)
-    plain = F.col("value").rlike(r"^([0-9+/_-]+|[A-Za-z]+[/_-]?[0-9]{1,4})=*$") | F.col("value").rlike(_SAMPLE)
-    label = F.when(named & mixed, 1.0).when(plain, 0.0)
+    value, before = F.col("value"), F.concat_ws(" ", "before")
+    named, quoted = before.rlike(_NAMED + "$"), before.rlike("[\"'`]$")
+    harmless = value.rlike(_SAMPLE) | (named & (value.rlike(_REFERENCE) | _in_prose()))
+    mixed = value.rlike("[A-Za-z]") & (quoted | value.rlike("[0-9]"))
+    plain = value.rlike(r"^([0-9+/_-]+|[A-Za-z]+[/_-]?[0-9]{1,4})=*$")
+    label = F.when(harmless, 0.0).when(named & mixed, 1.0).when(plain, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -107,7 +149,7 @@ def find_secrets(docs: DataFrame, model_rows: DataFrame | None = None, threshold
 
     ``model_rows`` are labelled findings (the columns of :func:`candidates` and ``label``);
     without them those of ``docs`` that are plain serve. Returns ``doc_id``, ``position``,
-    ``value``, ``path``, ``score`` and ``is_secret``. Null texts have no candidates. Where
+    ``value``, ``lead``, ``path``, ``score`` and ``is_secret``. Null texts have no candidates. Where
     nothing can be learned every candidate that is not plainly harmless is reported.
     """
     found = stored(candidates(docs), "candidates")
@@ -120,19 +162,21 @@ def find_secrets(docs: DataFrame, model_rows: DataFrame | None = None, threshold
     else:
         scored = model.transform(features(found, dictionary)).withColumn(
             "score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "position", "value", "path", "score",
+    return scored.select("doc_id", "position", "value", "lead", "path", "score",
                          (F.col("score") > threshold).alias("is_secret"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """Replace each secret by ``[secret]`` and keep every document with all its columns.
 
-    ``n_chars``, where there is one, is counted anew for changed texts.
+    A plain value, such as a short word, is replaced only where it is assigned, others in the
+    whole text. ``n_chars``, where there is one, is counted anew for changed texts.
     """
     found = (find_secrets(docs).where("is_secret").groupBy("doc_id")
-             .agg(F.collect_set("value").alias("_secrets")))
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda t, s: F.replace(t, s, F.lit(MASK)))
+             .agg(F.collect_set(F.struct("lead", "value")).alias("_secrets")))
+    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b["value"]) - F.length(a["value"]))
+    masked = F.aggregate(longest_first, F.col("text"), lambda t, s: F.replace(
+        t, F.concat(s["lead"], s["value"]), F.concat(s["lead"], F.lit(MASK))))
     joined = docs.join(found, "doc_id", "left").withColumn(
         "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:

@@ -212,6 +212,29 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secrets.mask_secrets(docs.limit(0)).isEmpty()
 
 
+def test_assigned_values_of_any_kind_are_masked(spark):
+    rng = random.Random(2)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(20)]  # all values here are made up
+    rows = [(i, f'some words token = "{k}" and more 4111111111111{i:03d} here') for i, k in enumerate(keys)]
+    cases = {
+        'so password = "Tr0ub4dor&3" opens it': 'so password = "[secret]" opens it',
+        "{'db_pwd': 'swordfish', 'user': 'swordfish2'}": "{'db_pwd': '[secret]', 'user': 'swordfish2'}",
+        'a passphrase: str = "correct horse battery" here': 'a passphrase: str = "[secret]" here',
+        "x=1&api_key=q7!z&b=2 a q7": "x=1&api_key=[secret] a q7",
+        'password = "a" is a bad one': 'password = "[secret]" is a bad one',
+        'password = "" and author: Ann wrote': 'password = "" and author: Ann wrote',
+    }
+    rows += [(100 + i, text) for i, text in enumerate(cases)]
+    harmless = ["the secret: never give up", "token = None", "password = get_password() or", "auth: true"]
+    rows += [(200 + i, harmless[i % 4]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.position, r.value) for r in secrets.find_secrets(docs).collect()}
+    assert {(100, 3, "Tr0ub4dor&3"), (101, 1, "swordfish"), (102, 4, "correct horse battery"), (200, 2, "never")} <= found
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
+    assert [masked[100 + i] for i in range(len(cases))] == list(cases.values())
+    assert [masked[200 + i] for i in range(4)] == harmless
+
+
 def test_shards_are_even_and_gapless(docs):
     shards = defaultdict(list)
     for r in sharding.assign_shards(docs, 4, block_rows=5).collect():
