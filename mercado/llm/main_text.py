@@ -30,6 +30,8 @@ _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer form masthead menu nav navbar navigation newsletter notice notices popup promo "
     "related replies reply search share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Those of parts that can be longer than the article; all others can name the layout of a page's body.
+_REMARKS = frozenset("comment comments consent cookie cookies disqus notice notices replies reply".split())
 _HEADERS = frozenset(("header",))  # a page's header is no main text, an article's own is
 _BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -39,6 +41,66 @@ _CLOSED_BY_BLOCK = frozenset(("p",))
 _MAIN = frozenset(("article", "main"))
 
 
+def _names(rest: str) -> set[str]:
+    """The words in the class, id and role of a start tag."""
+    return {w for m in _NAMES.finditer(rest) for w in re.findall("[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
+def _wrappers(tokens: list[re.Match]) -> set[int]:
+    """The start tags, by place, of forms and named elements that wrap the main text.
+
+    They hold the longest ``article`` or ``main`` of those that the fewest such elements
+    hold, or most words of the page. Links do not count as words, and comments and notices
+    must hold the page's ``h1`` too, as they can be longer than the article.
+    """
+    open_: list[tuple[str, int, int, int, tuple[int, ...]]] = []  # name, place, words and h1 before it, suspects around
+    suspects: dict[int, bool] = {}  # place, whether it is named as a remark
+    held: dict[int, tuple[int, int]] = {}
+    articles: set[int] = set()  # without single comments, which can be ``article`` elements too
+    mains: list[tuple[int, int, tuple[int, ...]]] = []
+    words = titles = links = 0
+
+    def close() -> str:
+        nonlocal links
+        name, place, before, titles_before, around = open_.pop()
+        links -= name == "a"
+        if place in suspects:
+            held[place] = words - before, titles - titles_before
+        if place in articles:
+            mains.append((len(around), before - words, around))
+        return name
+
+    for place, found in enumerate(tokens):
+        name, text = (found["name"] or "").lower(), found["text"]
+        if text:
+            if not links and not (open_ and open_[-1][0] == "title"):
+                words += len(text.split())
+        elif name and found["close"]:
+            if any(name == x[0] for x in open_):
+                while close() != name:
+                    pass
+        elif name and name not in _VOID and not found["rest"].endswith("/"):
+            if name in _BLOCKS and open_ and open_[-1][0] in _CLOSED_BY_BLOCK:
+                close()
+            around = open_[-1][4] if open_ else ()
+            if name in _MAIN:
+                if not around or _REMARKS.isdisjoint(_names(found["rest"])):
+                    articles.add(place)
+            elif name not in ("html", "body"):
+                names = _names(found["rest"]) & _APART_NAMES
+                if names or name in _APART or name in _HEADERS:
+                    around = (*around, place)
+                if name == "form" or (names and name not in _APART):
+                    suspects[place] = not _REMARKS.isdisjoint(names)
+            open_.append((name, place, words, titles, around))
+            links += name == "a"
+            titles += name == "h1"
+    while open_:
+        close()
+    wrapping = {p for p, (n, h1) in held.items() if 2 * n > words and (h1 or not suspects[p])}
+    return wrapping.union(suspects.keys() & min(mains)[2] if mains else ())
+
+
 class _Tokens:
     """The words and tags of a page in order, with what the page's structure says of them.
 
@@ -56,7 +118,9 @@ class _Tokens:
         self.inside: list[bool] = []
         open_: list[tuple[str, str, bool, bool]] = []  # name, kind, apart, in main element
         block = 0
-        for found in _TOKEN.finditer(html):
+        tokens = list(_TOKEN.finditer(html))
+        wrappers = _wrappers(tokens)
+        for place, found in enumerate(tokens):
             name, text = (found["name"] or "").lower(), found["text"]
             _, kind, apart, inside = open_[-1] if open_ else ("", "page", False, False)
             if text:
@@ -76,10 +140,9 @@ class _Tokens:
                 if name in _BLOCKS and open_ and open_[-1][0] in _CLOSED_BY_BLOCK:
                     _, kind, apart, inside = open_[-2] if len(open_) > 1 else ("", "page", False, False)
                     open_.pop()
-                names = {w for m in _NAMES.finditer(found["rest"]) for w in re.findall(
-                    "[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                apart = (apart or name in _APART or (name in _HEADERS and not inside)
-                         or (name not in ("html", "body") and not _APART_NAMES.isdisjoint(names)))
+                apart = apart or (place not in wrappers and (
+                    name in _APART or (name in _HEADERS and not inside)
+                    or (name not in ("html", "body", *_MAIN) and not _APART_NAMES.isdisjoint(_names(found["rest"])))))
                 inside = inside or name in _MAIN
                 open_.append((name, name if name in _BLOCKS or apart else kind, apart, inside))
             self._add("<" + found["close"] + name, 0, "", block, apart, inside)

@@ -23,6 +23,24 @@ def test_only_the_article_is_kept():
     assert extract(PAGE, {}) == TEXT
 
 
+def test_wrappers_of_the_main_text_are_kept():
+    body = PAGE.replace("<body>", '<body><form id="aspnetForm">').replace("</body>", "</form></body>")
+    assert extract(body, {}) == TEXT
+    for names in ("has-sidebar", "post category-social"):
+        assert extract(PAGE.replace("<article>", f'<article class="{names}">'), {}) == TEXT
+        wrapped = PAGE.replace("<article>", f'<div class="{names}"><article>').replace("</article>", "</article></div>")
+        assert extract(wrapped, {}) == TEXT
+    plain = "<h1>Title</h1><div class='has-sidebar'><p>One two three four.</p><div class='sidebar'>Off</div></div>"
+    assert extract(plain, {}) == "Title\n\nOne two three four."
+
+
+def test_long_comments_and_menus_stay_apart():
+    talk = "<article class='comment'><p>" + "I disagree with this. " * 50 + "</p></article>"
+    assert extract(PAGE.replace('<section id="comments">', '<section id="comments">' + talk), {}) == TEXT
+    menu = "<div class='menu'><a href='/'>Home and all the rest</a></div>"
+    assert extract(menu + "<h1>Title</h1><p>Short.</p><div id='comments'>" + talk + "</div>", {}) == "Title\n\nShort."
+
+
 def test_pages_without_text_give_an_empty_one():
     for html in (None, "", " ", "<p></p>", "<nav>Home</nav>", "<!-- only a comment", "<script>x</script>"):
         assert extract(html, {}) == ""
