@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from mercado.llm import (
     decontaminate,
     fm_index,
+    grace_dedup,
     language,
     main_text,
     order_minhash,
     packing,
+    ranked_search,
     secrets,
     sharding,
     simhash,
     suffix_levels,
+    token_alignment,
 )
 from mercado.llm.common import read
 
@@ -52,9 +55,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
                            "doc_id", "held_out", "found.*")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,3 +119,20 @@ def unrepeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without 200-byte strings that occur more than once."""
     found = suffix_levels.drop_repeated_strings(read(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document's tokens align in a byte-level and a piece vocabulary."""
+    return token_alignment.align_documents(read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them stays."""
+    found = grace_dedup.exact_duplicates(read(spark, source_dir, "documents"))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
