@@ -6,11 +6,9 @@ and its links count as often as it occurs.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
-from functools import cache, lru_cache
-from itertools import accumulate
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,21 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercado.llm.common import stored
+from mercado.llm.common import BLOCK, stored
 
-WORD_CHARS = 64  # longer words are not remembered
-WORDS = 200_000  # words that a worker remembers
 _MARK = "▁"  # stands for a space in pieces
 _GAP = re.compile(r"(?<=\S) (?=\S)")
+# How byte-level vocabularies of this family part a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Aligned(NamedTuple):
-    """One stretch of text in both tokenizers."""
+    """One text in both tokenizers."""
 
     n_a: int
     n_b: int
     groups: str  # ids between common ends: a1,a2|b1;a3|b2
-    links: bytes  # 64-bit numbers, one for each common end: the ids that end there
+    links: np.ndarray  # for each common end the ids that end there, A's in the upper half
+
+
+NOTHING = Aligned(0, 0, "", np.zeros(0, np.int64))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -42,60 +43,71 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def stretches(text: str, size: int = BLOCK) -> Iterator[str]:
+    """A text in parts of about ``size``, without the single spaces between words at which it is cut."""
+    start = 0
+    while cut := _GAP.search(text, start + size):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 class Aligner:
     """Aligns a byte-level BPE (A) with a piece BPE that puts a space before each text (B).
 
-    Neither has a token that goes on over a single space between two words, so words are
-    encoded one by one, and frequent ones only once.
+    No token of either goes on over a single space between two words, so long texts are
+    encoded in parts that each begin with theirs.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_path)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=piece_path)
         letters = _byte_letters()
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(False).items()
-                        if letters.keys() >= set(token)}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in
+                 Tokenizer.from_file(byte_path).get_vocab(False).items() if letters.keys() >= set(token)}
+        self.a = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_path)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search(f"[^{_MARK}]{_MARK}", piece) for piece in pieces):
             raise ValueError("a piece goes on over a space")
         self.bytes_b = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace(_MARK, " ").encode()
                         for i, piece in enumerate(pieces)]
-        self.frequent = lru_cache(WORDS)(self.align_word)
-
-    def align_word(self, word: str) -> Aligned | None:
-        """Align a word and the space before it; None if the tokens' bytes differ from it."""
-        whole = b" " + word.encode()
-        a, b = self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word)
-        parts_a, parts_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
+        sizes = {i: len(token) for token, i in ranks.items()}
+        most = max(*sizes, len(pieces)) + 1
+        self.size_a = np.array([sizes.get(i, 0) for i in range(most)])
+        self.size_b = np.array([len(piece) for piece in self.bytes_b])
+        self.number = {end: np.array([f"{i}{end}" for i in range(most)], object) for end in ",|;"}
+
+    def _align(self, text: str) -> Aligned | None:
+        """Align a part and the space before it; None if the tokens' bytes differ from it."""
+        whole, a, b = f" {text}".encode(), self.a.encode_ordinary(" " + text), self.b.encode(text)
+        if self.a.decode_bytes(a) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return None
-        ends_b = {end: k for k, end in enumerate(accumulate(map(len, parts_b)), 1)}
-        groups, links, from_a, from_b = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(len, parts_a)), 1):
-            if end in ends_b:
-                to_b = ends_b[end]
-                groups.append(f"{','.join(map(str, a[from_a:k]))}|{','.join(map(str, b[from_b:to_b]))}")
-                links.append(a[k - 1] << 32 | b[to_b - 1])
-                from_a, from_b = k, to_b
-        return Aligned(len(a), len(b), ";".join(groups), np.array(links, "<i8").tobytes())
-
-    def align(self, text: str) -> Aligned:
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # tokens up to each common end
+        numbers = np.empty(len(a) + len(b), object)
+        numbers[np.arange(len(a)) + np.append(0, upto_b)[last_a.cumsum() - last_a]] = np.where(
+            last_a, self.number["|"][a], self.number[","][a])
+        numbers[np.arange(len(b)) + upto_a[last_b.cumsum() - last_b]] = np.where(
+            last_b, self.number[";"][b], self.number[","][b])
+        return Aligned(len(a), len(b), "".join(numbers.tolist())[:-1], a[last_a] << 32 | b[last_b])
+
+    def align(self, text: str, size: int = BLOCK) -> Aligned:
         """Align a whole text; empty if it is, or if the tokens' bytes differ from it."""
-        parts = [self.frequent(w) if len(w) <= WORD_CHARS else self.align_word(w) for w in _GAP.split(text)] if text else []
-        if not parts or None in parts:
-            return Aligned(0, 0, "", b"")
+        parts = [self._align(part) for part in stretches(text, size)] if text else [None]
+        if None in parts:
+            return NOTHING
         n_a, n_b, groups, links = zip(*parts, strict=True)
-        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        return Aligned(sum(n_a), sum(n_b), ";".join(groups), np.concatenate(links))
 
 
 @cache
 def _aligner(byte_path: str, piece_path: str) -> Aligner:
-    """One for each worker process, so that tasks go on with the words of earlier ones."""
+    """Loaded once for each worker process."""
     return Aligner(byte_path, piece_path)
 
 
@@ -114,7 +126,7 @@ def align_texts(texts: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 found = [aligner.align(text.as_py()) for text in part.column("text")]
-                pairs = [np.unique(np.frombuffer(f.links, "<i8"), return_counts=True) for f in found]
+                pairs = [np.unique(f.links, return_counts=True) for f in found]
                 keys, times = (np.concatenate(column) for column in zip(*pairs, strict=True))
                 links = pa.StructArray.from_arrays(
                     [pa.array((keys >> 32).astype("i4")), pa.array((keys & 0xFFFFFFFF).astype("i4")),
@@ -122,7 +134,7 @@ def align_texts(texts: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
                 ends = np.cumsum([0] + [len(k) for k, _ in pairs], dtype="i4")
                 yield pa.RecordBatch.from_arrays([
                     part.column("text_id"), part.column("copies"), pa.array([f.n_a for f in found], pa.int64()),
-                    pa.array([f.n_b for f in found], pa.int64()), pa.array([len(f.links) // 8 for f in found], pa.int64()),
+                    pa.array([f.n_b for f in found], pa.int64()), pa.array([len(f.links) for f in found], pa.int64()),
                     pa.array([f.groups for f in found], pa.string()), pa.ListArray.from_arrays(pa.array(ends), links)],
                     ["text_id", "copies", "n_a", "n_b", "n_groups", "groups", "links"])
 

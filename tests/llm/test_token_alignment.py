@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from mercado.llm.token_alignment import _byte_letters, align_documents
+from mercado.llm.token_alignment import Aligner, _byte_letters, align_documents
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 ODD = ["", None, " ", "  ", " a", "a ", "a  b   c", "tab\tand\r\nline", "a▁b", "<s> </s> <|endoftext|> <unk>", "\0x", "été ☃ 漢字　漢",
@@ -73,5 +73,12 @@ def test_alignment_matches_whole_texts(spark, texts):
                             hashlib.sha256(text.encode()).hexdigest() if g else ""), texts[i]
 
 
+def test_long_texts_are_aligned_in_parts(texts):
+    aligner = Aligner(*FILES)
+    for text in texts[:-1]:
+        whole, parted = aligner.align(text or ""), aligner.align(text or "", size=3)
+        assert whole[:3] == parted[:3] and whole.links.tolist() == parted.links.tolist()
+
+
 def test_no_documents(spark):
     assert align_documents(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
