@@ -11,7 +11,7 @@ from mercado.llm.token_alignment import Aligner, _byte_letters, align_documents
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 ODD = ["", None, " ", "  ", " a", "a ", "a  b   c", "tab\tand\r\nline", "a▁b", "<s> </s> <|endoftext|> <unk>", "\0x", "été ☃ 漢字　漢",
-       "    x", "don't  WON'T 12345", "x" * 300, "漢" * 200, "﻿x \U0010ffff"]
+       "    x", "don't  WON'T 12345", "x" * 300, "漢" * 200, "\ufeffx \U0010ffff"]
 
 
 @pytest.fixture(scope="module")
