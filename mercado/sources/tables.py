@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
+from mercado.sources.csv_files import read_csv_files
 from mercado.sources.schemas import ORDERED_TABLES, ORDINAL, SCHEMAS, TABLE_NAMES
 
 # Text tokens that exported CSV files use for a missing value; each becomes null.
@@ -82,33 +83,19 @@ def read_raw_tables(spark: SparkSession, source_dir: str,
     return {t: read_raw_table(spark, source_dir, t) for t in tables}
 
 
-def read_csv_tables(spark: SparkSession, paths: dict[str, str],
-                    multiline: Iterable[str] = ("order_reviews",)) -> dict[str, DataFrame]:
+def read_csv_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Headed CSV exports, one path per table name, typed by the declared schemas.
 
-    Everything is read as text first and cast by name afterwards, so column
-    order in the file does not matter and zip prefixes lose leading zeros the
-    way an integer column does. A row with too many or too few fields fails the
-    load. Quoted line breaks and doubled quotes parse
-    only for tables listed in ``multiline`` (such files cannot be split, so the
-    option is per table); the usual missing-value tokens become null.
+    Columns are found by name in each file, so files of one table may order them differently
+    or have more of them. Zip prefixes lose leading zeros the way an integer column does, and
+    the usual missing-value tokens become null. See :func:`read_csv_files` for the dialect.
     """
     out = {}
-    multiline = set(multiline)
     for table, path in paths.items():
-        reader = (spark.read.option("header", True).option("inferSchema", False)
-                  .option("mode", "FAILFAST").option("enforceSchema", False).option("quote", '"').option("escape", '"')
-                  .option("multiLine", table in multiline))
-        raw = reader.csv(path)
-        cleaned = raw.select(*[
-            F.when(F.col(c).isin(CSV_NULL_TOKENS), None).otherwise(F.col(c)).alias(c)
-            for c in raw.columns
-        ])
-        # CSV has no row index; ids grow with position inside each file split.
-        ordinal = F.struct(F.col("_metadata.file_path").alias("file"),
-                           F.col("_metadata.file_block_start").alias("block"),
-                           F.monotonically_increasing_id().alias("row"))
-        out[table] = cleaned.select(*typed_columns(cleaned, table), ordinal.alias(ORDINAL))
+        names = [f.name for f in SCHEMAS[table].fields]
+        raw = read_csv_files(spark, path, names)
+        cleaned = raw.select(*[F.when(~F.col(c).isin(CSV_NULL_TOKENS), F.col(c)).alias(c) for c in names], ORDINAL)
+        out[table] = cleaned.select(*typed_columns(cleaned, table), ORDINAL)
     return out
 
 
@@ -194,4 +181,4 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 
 def ingest_csv_tables(spark: SparkSession, paths: dict[str, str], out_dir: str) -> DataFrame:
     """Type headed CSV exports, one path per table name, and write them under ``out_dir``."""
-    return write_typed_tables(read_csv_tables(spark, paths, multiline=paths), out_dir)
+    return write_typed_tables(read_csv_tables(spark, paths), out_dir)
