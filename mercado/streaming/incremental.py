@@ -4,13 +4,14 @@ New files of the four order-level tables land in one folder per table. A
 single streaming query unions the four file streams (each row tagged with its
 table and its input position), and ``foreachBatch`` applies each micro-batch:
 
-1. the batch's rows are added to the accumulated store, written to a
-   partition named after the batch id (rewriting only that partition, so a
-   replayed batch replaces its own earlier attempt and never doubles rows);
+1. the batch's rows are added to the accumulated store, which is split into
+   parts by a hash of the order id, in partitions named after the batch id
+   (rewriting only those, so a replayed batch replaces its own earlier attempt
+   and never doubles rows);
 2. the orders the batch touches are recomputed with
-   :func:`mercado.operators.prepare.order_master` from every row accumulated
-   so far (read up to this batch id, filtered to the touched orders by a
-   semi-join) and the static lookup tables;
+   :func:`mercado.operators.prepare.order_master` from their rows accumulated
+   so far and the static lookup tables; only the parts that hold such orders
+   are listed and read;
 3. the recomputed rows and the touched order ids are written to partitions of
    the same batch id.
 
@@ -36,6 +37,7 @@ from mercado.sources.tables import parquet_ordinal, read_raw_tables, typed_colum
 
 ARRIVING = ["shop_orders", "order_items", "order_payments", "order_reviews"]
 STATIC = ["shop_customers", "products", "sellers", "geolocation", "category_translation"]
+PARTS = 64
 
 
 def _arrivals(spark: SparkSession, landing: dict[str, str], files_per_batch: int) -> DataFrame:
@@ -51,13 +53,13 @@ def _arrivals(spark: SparkSession, landing: dict[str, str], files_per_batch: int
     return out
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_partition(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*within, "batch_id").parquet(path))
 
 
-def _apply_batch(store: str, static_dir: str):
+def _apply_batch(store: str, static_dir: str, parts: int):
     rows_path = os.path.join(store, "rows")
     master_path = os.path.join(store, "master_log")
     touched_path = os.path.join(store, "touched")
@@ -65,15 +67,18 @@ def _apply_batch(store: str, static_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         apply_session_conf(spark)
-        _write_partition(batch, rows_path, batch_id)
-        accumulated = spark.read.parquet(rows_path)
-        touched = (accumulated.where((F.col("batch_id") == batch_id)
-                                     & F.col("order_id").isNotNull())
-                   .select("order_id").distinct())
-        _write_partition(touched, touched_path, batch_id)
-        seen = (accumulated.where(F.col("batch_id") <= batch_id)
-                .join(spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id)
-                      .select("order_id"), "order_id", "left_semi"))
+        arrived = batch.where(F.col("order_id").isNotNull())  # a row without an order joins nothing
+        if arrived.isEmpty():
+            return
+        stored = spark.read.option("basePath", rows_path)
+        part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int")
+        _write_partition(arrived.withColumn("part", part).repartition("part"), rows_path, batch_id, "part")
+        new = stored.parquet(os.path.join(rows_path, "part=*", f"batch_id={batch_id}"))
+        _write_partition(new.select("order_id").distinct(), touched_path, batch_id)
+        touched = spark.read.parquet(touched_path).where(F.col("batch_id") == batch_id).select("order_id")
+        hit = [os.path.join(rows_path, f"part={r.part}") for r in new.select("part").distinct().collect()]
+        seen = (stored.parquet(*hit).where(F.col("batch_id") <= batch_id)
+                .join(touched, "order_id", "left_semi"))
         tables = read_raw_tables(spark, static_dir, STATIC)  # as they are now
         for table in ARRIVING:
             tables[table] = (seen.where(F.col("table_name") == table)
@@ -85,18 +90,20 @@ def _apply_batch(store: str, static_dir: str):
 
 def refresh_master(spark: SparkSession, landing: dict[str, str], static_dir: str, store: str,
                    checkpoint: str, available_now: bool = True, files_per_batch: int = 1_000,
-                   interval: str = "1 minute"):
+                   interval: str = "1 minute", parts: int = PARTS):
     """Start (or resume) the incremental master refresh.
 
     ``landing`` maps each of the four arriving tables to its landing folder;
     ``static_dir`` holds the lookup tables (``<table>.parquet``). With
     ``available_now`` the call processes everything that has landed, in
-    batches of ``files_per_batch`` files per table, and returns when done.
+    batches of ``files_per_batch`` files per table, and returns when done. The store
+    is split into ``parts``, a number that must stay the same for as long as it is used:
+    more of them let a batch of few orders read less, but each batch writes more files.
     """
     apply_session_conf(spark)
     writer = (_arrivals(spark, landing, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_apply_batch(store, static_dir)))
+              .foreachBatch(_apply_batch(store, static_dir, parts)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     query = writer.start()

@@ -68,13 +68,14 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def ingest_keyed_stream(spark: SparkSession, landing: str, table: str, keys: list[str],
                         out_dir: str, checkpoint: str, available_now: bool = True,
-                        interval: str = "1 minute", files_per_batch: int | None = 1
+                        interval: str = "1 minute", files_per_batch: int | None = None
                         ) -> StreamingQuery:
     """Keep a typed table with one row per key from a landing folder of files.
 
     Repeated copies of a key are dropped (the first arrival is kept); the
     output is an append-only Parquet table whose commit log makes the result
-    exactly-once across restarts.
+    exactly-once across restarts. A batch takes all files that wait, or at most
+    ``files_per_batch`` of them.
     """
     _prepare(spark)
     rows = read_table_stream(spark, landing, table, files_per_batch).dropDuplicates(keys)

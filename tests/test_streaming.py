@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from mercado.operators import prepare
 from mercado.sources.schemas import ORDINAL
 from mercado.sources.tables import parquet_ordinal, read_raw_tables, typed_columns
@@ -88,9 +90,7 @@ def _batch_tables(spark, k: int) -> dict:
     }
 
 
-def test_incremental_master_matches_full_rebuild(spark):
-    run = tempfile.mkdtemp(prefix="refresh-")
-    static_dir = os.path.join(run, "static")
+def _static_tables(spark, folder: str) -> str:
     static_rows = {
         "shop_customers": [{"customer_id": "c1", "customer_state": "SP",
                             "customer_zip_code_prefix": 1000},
@@ -105,27 +105,115 @@ def test_incremental_master_matches_full_rebuild(spark):
     for name, rows in static_rows.items():
         df = table(spark, name, rows)
         df.select(*[c for c in df.columns if c != ORDINAL]).write.parquet(
-            os.path.join(static_dir, f"{name}.parquet"))
-    landing_root = os.path.join(run, "landing")
-    landing = {t: os.path.join(landing_root, t, "*", "*.parquet")
-               for t in incremental.ARRIVING}
-    store, ckpt = os.path.join(run, "store"), os.path.join(run, "ckpt")
-    for k in (0, 1):
-        for name, rows in _batch_tables(spark, k).items():
-            df = table(spark, name, rows)
-            _land(df.select(*[c for c in df.columns if c != ORDINAL]),
-                  os.path.join(landing_root, name), f"batch-{k}")
-        incremental.refresh_master(spark, landing, static_dir, store, ckpt)
-        if k == 0:
-            first = incremental.current_master(spark, store)
-            assert sorted(r.order_id for r in first.collect()) == ["o1", "o2"]
-
-    full = {}
-    for name in incremental.ARRIVING:
-        raw = spark.read.parquet(landing[name])
-        full[name] = raw.select(*typed_columns(raw, name), parquet_ordinal().alias(ORDINAL))
-    full.update(read_raw_tables(spark, static_dir, incremental.STATIC))
-    expected = sorted(map(tuple, prepare.order_master(full).collect()), key=repr)
-    got = sorted(map(tuple, incremental.current_master(spark, store).collect()), key=repr)
-    assert got == expected
-    assert len(got) == 6   # o1 twice (repeated row) x two reviews, o2 and o3
+            os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+class _Refresh:
+    """A master kept current from landing folders that the tests fill."""
+
+    def __init__(self, spark):
+        self.spark, run = spark, tempfile.mkdtemp(prefix="refresh-")
+        self.static = _static_tables(spark, os.path.join(run, "static"))
+        self.root, self.store, self.checkpoint = (os.path.join(run, name) for name in ("landing", "store", "checkpoint"))
+        self.landing = {t: os.path.join(self.root, t, "*", "*.parquet") for t in incremental.ARRIVING}
+
+    def land(self, batch: dict, name: str) -> None:
+        for table_name in incremental.ARRIVING:
+            df = table(self.spark, table_name, batch.get(table_name, []))
+            _land(df.select(*[c for c in df.columns if c != ORDINAL]), os.path.join(self.root, table_name), name)
+
+    def run(self) -> None:
+        incremental.refresh_master(self.spark, self.landing, self.static, self.store, self.checkpoint)
+
+    def orders(self) -> list[str]:
+        return sorted(r.order_id for r in incremental.current_master(self.spark, self.store).collect())
+
+    def assert_equals_rebuild(self) -> None:
+        full = read_raw_tables(self.spark, self.static, incremental.STATIC)
+        for name in incremental.ARRIVING:
+            raw = self.spark.read.parquet(self.landing[name])
+            full[name] = raw.select(*typed_columns(raw, name), parquet_ordinal().alias(ORDINAL))
+        expected = sorted(map(tuple, prepare.order_master(full).collect()), key=repr)
+        got = sorted(map(tuple, incremental.current_master(self.spark, self.store).collect()), key=repr)
+        assert got == expected
+
+
+def test_incremental_master_matches_full_rebuild(spark):
+    refresh = _Refresh(spark)
+    refresh.land(_batch_tables(spark, 0), "batch-0")
+    refresh.run()
+    assert refresh.orders() == ["o1", "o2"]
+    refresh.land(_batch_tables(spark, 1), "batch-1")
+    refresh.run()
+    refresh.assert_equals_rebuild()
+    assert len(refresh.orders()) == 6   # o1 twice (repeated row) x two reviews, o2 and o3
+
+
+def test_a_batch_reads_only_the_parts_of_its_orders(spark):
+    refresh = _Refresh(spark)
+    refresh.land({"shop_orders": [order(f"o{i}", "c1") for i in range(9)]}, "batch-0")
+    refresh.run()
+    part = spark.sql(f"select pmod(xxhash64('o3'), {incremental.PARTS}) as part").first().part
+    for folder, _, files in os.walk(os.path.join(refresh.store, "rows")):
+        if "batch_id=" in folder and f"part={part}{os.sep}" not in folder:
+            with open(os.path.join(folder, "unreadable.parquet"), "w") as f:
+                f.write("no table")
+    refresh.land({"order_reviews": [{"review_id": "r", "order_id": "o3", "review_score": 1}]}, "batch-1")
+    refresh.run()
+    refresh.assert_equals_rebuild()
+
+
+def test_a_refresh_stopped_within_a_batch_goes_on(spark, monkeypatch):
+    refresh = _Refresh(spark)
+    refresh.land(_batch_tables(spark, 0), "batch-0")
+    refresh.run()
+    refresh.land(_batch_tables(spark, 1), "batch-1")
+
+    def stop(tables):
+        raise RuntimeError("stopped after the rows were stored")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "order_master", stop)
+        with pytest.raises(Exception, match="stopped after"):
+            refresh.run()
+    refresh.run()
+    refresh.run()
+    refresh.assert_equals_rebuild()
+
+
+DAY = "2018-01-05 00:00:00"
+STREAMS = {
+    ingest.stream_order_ingest: ("shop_orders", [order("a"), order("b")], [order("b"), order("c")],
+                                 lambda r: r.order_id, ["a", "b", "c"]),
+    ingest.stream_review_ingest: (
+        "order_reviews",
+        [{"review_id": "r1", "order_id": "o1", "review_comment_message": " two\r\nlines "}, {"review_id": "r1", "order_id": "o2"}],
+        [{"review_id": "r1", "order_id": "o2"}, {"review_id": "r2", "order_id": "o1"}],
+        lambda r: (r.review_id, r.order_id, r.review_comment_message),
+        [("r1", "o1", " two\r\nlines "), ("r1", "o2", None), ("r2", "o1", None)]),
+    ingest.stream_monthly_order_volume: ("shop_orders", [order("a"), order("b")], [order("b"), order("c")],
+                                         tuple, [("2018-01", 3)]),
+    ingest.stream_daily_bad_review_rate: (
+        "order_reviews", [{"review_id": "r1", "order_id": "o1", "review_score": 1, "review_creation_date": DAY}],
+        [{"review_id": "r2", "order_id": "o1", "review_score": 5, "review_creation_date": DAY}],
+        lambda r: (str(r.day), r.n_reviews, r.bad_review_rate), [("2018-01-05", 2, 0.5)]),
+}
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_stream_stopped_within_a_batch_goes_on(spark, tmp_path, stream):
+    """One of the files of the first batch cannot be read at first."""
+    name, good, late, key, expected = STREAMS[stream]
+    for folder, rows in (("good", good), ("late", late)):
+        table(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / "made" / folder))
+    os.makedirs(tmp_path / "landing")
+    files = {folder: next((tmp_path / "made" / folder).glob("*.parquet")).read_bytes() for folder in ("good", "late")}
+    (tmp_path / "landing" / "good.parquet").write_bytes(files["good"])
+    (tmp_path / "landing" / "late.parquet").write_bytes(b"cut off")
+    args = spark, str(tmp_path / "landing" / "*.parquet"), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    with pytest.raises(Exception):
+        stream(*args)
+    (tmp_path / "landing" / "late.parquet").write_bytes(files["late"])
+    for _ in range(2):
+        assert sorted(map(key, stream(*args).collect()), key=repr) == expected
