@@ -31,7 +31,7 @@ def approval_time_stats(orders: DataFrame, approx: bool = False) -> DataFrame:
     minutes = (orders.select(minutes_between("order_approved_at", "order_purchase_timestamp")
                              .alias("minutes")).where(F.col("minutes").isNotNull()))
     return summary_stats(minutes, "minutes", approx=approx, spread=True,
-                         n_negative=F.count_if(F.col("v") < 0))
+                         n_negative=F.col("v") < 0)
 
 
 def orders_by_weekday(orders: DataFrame) -> DataFrame:
