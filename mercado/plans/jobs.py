@@ -504,11 +504,14 @@ def state_panels(spark: SparkSession, feature_table: str, state: str | None = No
 def state_dashboard(spark: SparkSession, source_dir: str, feature_table: str | None = None) -> DataFrame:
     """The numbers of all panels for every choice of the state filter.
 
-    They come from the written ``feature_table``; it is built first if none is given.
+    They come from the written ``feature_table``; it is built first if none is given. It is
+    read once, for a small summary that is written for the panels to share.
     """
     apply_session_conf(spark)
     rows = read_table(spark, feature_table) if feature_table else build_order_features(spark, source_dir)
-    return kpis.every_dashboard(rows)
+    path = fresh_work_dir(spark, "dashboard_summary")
+    write_table(kpis.dashboard_summary(rows), path)
+    return kpis.every_dashboard(read_table(spark, path))
 
 
 # ---------------------------------------------------------------- features and models

@@ -31,7 +31,9 @@ def test_panels_of_hand_made_rows(spark):
         "customer_state string, seller_id string, payment_value double, is_late boolean").selectExpr(
             "*", "5 as review_score", "false as is_bad_review", "2L as delivery_delay_days", "'card' as payment_type",
             "timestamp_ntz'2018-03-04 05:06:07' as order_purchase_timestamp")
-    found = {(r.selected_state, r.panel, r.item, r.measure): r.value for r in kpis.every_dashboard(rows).collect()}
+    summary = kpis.dashboard_summary(rows)
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+    found = {(r.selected_state, r.panel, r.item, r.measure): r.value for r in kpis.every_dashboard(summary).collect()}
     assert found["SP", "headline_kpis", None, "total_orders"] == 2
     assert found[None, "headline_kpis", None, "total_orders"] == 4
     assert found["SP", "late_rate_by_state", "SP", "late_rate"] == 0.5
