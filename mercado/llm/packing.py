@@ -23,6 +23,7 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_ROWS = 50_000  # pieces that a partition packs at once
 _PART = "<|"  # opens the special tokens, whose case matters
+_WORD_END = "</w>"  # closes the last token of each run of letters
 _PUNCTUATION = b".,;:!?*#$%&|\"'()"
 
 
@@ -33,7 +34,7 @@ class WordIds:
     in a row. Ids are kept for the words seen lately, at most twice ``keep`` of them.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -41,15 +42,31 @@ class WordIds:
         self.keep = keep
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
+        vocabulary = self.model.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self.mark = self._encode("\0")
         if len(self.mark) != 1 or len(self._encode("a \0 a")) != 3:
             raise ValueError("the tokenizer must drop white space and have an id for NUL")
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn_letters(self, words: list[tuple[bytes, str]]) -> bool:
+        """Encode words of nothing but letters in one call; false if their ends cannot be told."""
+        ids = self._encode(" ".join(text for _, text in words))
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):
+            return False
+        whole = ids.tobytes()
+        self.young.update((w, whole[a:b]) for (w, _), a, b in zip(words, [0, *ends], ends, strict=False))
+        return True
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, parted by a NUL that marks where each ends."""
+        """Encode new words in few calls; a NUL marks the end of those with other characters than letters."""
+        letters = [(w, text) for w in words if (text := w.decode()).isalpha()]
+        if letters and self._learn_letters(letters):
+            words = [w for w in words if w not in self.young]
         plain = [w for w in words if b"\0" not in w]
         for word in set(words).difference(plain):
             self.young[word] = self._encode(word.decode()).tobytes()
@@ -79,8 +96,11 @@ class WordIds:
         words = (text if _PART.encode() in text else text.lower()).split()
         if len(self.young) > self.keep:
             self.young, self.old = {}, self.young
-        self._make_known(words)
-        return b"".join(map(self.young.__getitem__, words))
+        ids = list(map(self.young.get, words))
+        if None in ids:
+            self._make_known([w for w, i in zip(words, ids, strict=True) if i is None])
+            ids = map(self.young.__getitem__, words)
+        return b"".join(ids)
 
 
 @cache
