@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercado.session import fresh_work_dir
 
@@ -27,6 +28,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_hash(rows: DataFrame, most: int, *columns: str) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of ``columns``.
+
+    The number of rows gives a limit that few more hashes than needed lie below, so tasks send
+    on hardly more rows than the sample has.
+    """
+    key = F.xxhash64(*columns)
+    limit = 5 * most * (1 << 64) // (4 * max(1, rows.count())) - (1 << 63)
+    near = rows.where(key < limit) if limit < 1 << 63 else rows
+    return near.orderBy(key, *columns).limit(most)
+
+
 def blocks(text: str | bytes, size: int = BLOCK) -> Iterator[str | bytes]:
     """A text in pieces of about ``size``, cut only at white space, so that no word is split."""
     start = 0

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercado.llm.common import sample_by_hash
+
 TRAINING_PAGES = 2_000
 _TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z) | <(?P<raw>script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -162,7 +164,7 @@ def learn_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, flo
     """Learn what a word in each element, and each tag, scores.
 
     Pages that mark their article with ``article`` or ``main`` are the labelled ones; at most
-    ``most`` of them, chosen by a hash of the page, are read. A weight is the log-odds that
+    ``most`` of them, chosen by a hash of the row, are read. A weight is the log-odds that
     such a token lies in the article, from -1 to 3 for words and from -1 to -0.1 for tags.
     Without a labelled page there are none, and :func:`extract` uses its own.
     """
@@ -179,9 +181,9 @@ def learn_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, flo
             [pa.array([k for k, _ in seen], pa.string()), pa.array([i for _, i in seen], pa.bool_()),
              pa.array(list(seen.values()), pa.int64())], ["kind", "inside", "n"])
 
-    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html")
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(most)
-    rows = (sample.mapInArrow(count, "kind string, inside boolean, n long").groupBy("kind")
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    sample = sample_by_hash(marked, most, *pages.columns)
+    rows = (sample.select("html").mapInArrow(count, "kind string, inside boolean, n long").groupBy("kind")
             .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("n_in"), F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "kind").limit(10_000).collect())
     odds = {r.kind: math.log((r.n_in + 1) / (r.n - r.n_in + 1)) for r in rows}

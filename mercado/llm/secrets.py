@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercado.llm.common import stored
+from mercado.llm.common import sample_by_hash, stored
 
 CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 NEIGHBOURS = 3
@@ -134,7 +134,7 @@ def train(rows: DataFrame, most: int = TRAINING_ROWS) -> PipelineModel | None:
     Which ones is settled by a hash, not by their order. Returns None if the labels are
     all alike, as nothing can be learned then.
     """
-    sample = stored(rows.orderBy(F.xxhash64("doc_id", "position", "value")).limit(most), "labelled")
+    sample = stored(sample_by_hash(rows, most, "doc_id", "position", "value"), "labelled")
     if sample.select("label").distinct().count() < 2:
         return None
     return Pipeline(stages=[
@@ -173,13 +173,14 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     whole text. ``n_chars``, where there is one, is counted anew for changed texts.
     """
     found = (find_secrets(docs).where("is_secret").groupBy("doc_id")
-             .agg(F.collect_set(F.struct("lead", "value")).alias("_secrets")))
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b["value"]) - F.length(a["value"]))
-    masked = F.aggregate(longest_first, F.col("text"), lambda t, s: F.replace(
+             .agg(F.collect_set(F.struct("lead", "value")).alias("secrets")))
+    longest_first = F.array_sort("secrets", lambda a, b: F.length(b["value"]) - F.length(a["value"]))
+    masked = F.aggregate(longest_first, F.col("doc.text"), lambda t, s: F.replace(
         t, F.concat(s["lead"], s["value"]), F.concat(s["lead"], F.lit(MASK))))
-    joined = docs.join(found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
+    # The document's columns stay within one, so that none of them can clash with ours.
+    joined = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(found, "doc_id", "left").select(
+        "doc", F.when(F.col("secrets").isNotNull(), masked).alias("masked"))
+    changed = {"text": F.coalesce("masked", "doc.text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+        changed["n_chars"] = F.coalesce(F.length("masked").cast(docs.schema["n_chars"].dataType), F.col("doc.n_chars"))
+    return joined.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -159,7 +159,7 @@ def test_languages_are_told_apart(docs):
 @pytest.mark.parametrize("label", [None, "und"])
 def test_a_corpus_without_labels_keeps_its_texts(spark, docs, label):
     unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
-    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(_texts(docs)) - {1000, 1001, 1002}
 
