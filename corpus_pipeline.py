@@ -17,16 +17,20 @@ from mercado.llm.queries import word_tokenizer
 from mercado.session import fresh_work_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that cannot have a language: null texts and those without a letter.
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Name the language of documents whose ``lang`` is null, and reject those that cannot have one.
 
-    A corpus without labels teaches no profiles, so only the letters are looked for then.
+    Those are null texts and texts without a letter. A corpus without labels teaches no
+    profiles; then only the letters are looked for, and ``lang`` stays as it is.
     """
     profiles = language.learn_profiles(docs.where(F.col("lang") != language.UNKNOWN))
     if not profiles:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.identify(F.col("text"), profiles)
-    return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN).select(docs.columns)
+    # The document's columns stay within one, so that none of them can clash with ours.
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(F.col("text"), profiles).alias("found"))
+    lang = F.coalesce("doc.lang", "found.lang_pred").alias("lang")
+    return found.where(F.col("found.lang_pred") != language.UNKNOWN).select(*[
+        lang if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", identify_languages),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_passages),
     ("secret_scan", mask_secrets),
