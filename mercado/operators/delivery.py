@@ -8,12 +8,12 @@ count item lines, not orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import share
 from mercado.functions.stats import exact_quartiles, histogram, summary_stats, top_k
-from mercado.operators.prepare import delivered_orders
+from mercado.operators.prepare import delivered_orders, zip_centroids
 
 
 def late_delivery_rate(lines: DataFrame) -> DataFrame:
@@ -154,3 +154,61 @@ def seller_late_rate_trend(lines: DataFrame, min_lines: int = 20) -> DataFrame:
             .where(F.col("total") >= min_lines)
             .select("seller_id", "month", "order_count", (F.col("late") / F.col("order_count")).alias("late_rate"),
                     "prior_late_rate"))
+
+
+def late_handoffs_by_seller(lines: DataFrame) -> DataFrame:
+    """Whether late deliveries began with the seller's late hand-off, per seller.
+
+    A hand-off is late if the carrier got the order after the line's shipping limit, and
+    unknown without a carrier date. Returns ``seller_id, order_count, late_handoffs,
+    late_deliveries`` and the late deliveries after a late, a timely and an unknown hand-off.
+    """
+    carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    return (lines.where(F.col("seller_id").isNotNull()).withColumn("late_handoff", carrier > limit).groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("order_count"), F.count_if("late_handoff").alias("late_handoffs"),
+                 F.count_if("is_late").alias("late_deliveries"),
+                 F.count_if(F.col("is_late") & F.col("late_handoff")).alias("late_after_late_handoff"),
+                 F.count_if(F.col("is_late") & ~F.col("late_handoff")).alias("late_after_timely_handoff"),
+                 F.count_if(F.col("is_late") & F.col("late_handoff").isNull()).alias("late_after_unknown_handoff")))
+
+
+def _kilometres(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Great-circle distance on a sphere of the Earth's mean radius; null if it is not a number."""
+    def half(a: str, b: str) -> Column:
+        return F.sin(F.radians(F.col(a) - F.col(b)) / 2) ** 2
+    part = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lng_a, lng_b)
+    distance = 2 * 6371 * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))
+    return F.when(~F.isnan(distance), distance)
+
+
+def delivery_by_distance(lines: DataFrame, sellers: DataFrame, customers: DataFrame, geolocation: DataFrame,
+                         band_km: int = 250) -> DataFrame:
+    """Late rate, transit time and freight per band of distance between seller and customer.
+
+    Distances are taken between the mean points of the two zip prefixes. Returns
+    ``distance_from_km`` (the band's lower bound, null where a point is unknown), ``order_count,
+    late_rate, avg_transit_days, avg_freight``. Lines are summed per pair of prefixes first, so
+    only these pairs meet the coordinates, however many lines a hot prefix has.
+    """
+    def zips(table: DataFrame, key: str, prefix: str, name: str) -> DataFrame:
+        return table.select(key, F.col(prefix).alias(name))
+
+    def points(name: str) -> DataFrame:
+        return zip_centroids(geolocation).select(F.col("zip_prefix").alias(f"{name}_zip"), F.col("lat").alias(f"{name}_lat"),
+                                                 F.col("lng").alias(f"{name}_lng"))
+
+    transit = _days_between("order_delivered_customer_date", "order_delivered_carrier_date")
+    pairs = (lines.where(F.col("seller_id").isNotNull())
+             .join(zips(sellers, "seller_id", "seller_zip_code_prefix", "seller_zip"), "seller_id", "left")
+             .join(zips(customers, "customer_id", "customer_zip_code_prefix", "customer_zip"), "customer_id", "left")
+             .groupBy("seller_zip", "customer_zip")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_late").alias("late"), F.sum(transit).alias("transit"),
+                  F.count(transit).alias("arrived"), F.sum("freight_value").alias("freight"),
+                  F.count("freight_value").alias("priced")))
+    km = _kilometres("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    return (pairs.join(points("seller"), "seller_zip", "left").join(points("customer"), "customer_zip", "left")
+            .groupBy((F.floor(km / band_km) * band_km).cast("int").alias("distance_from_km"))
+            .agg(F.sum("n").alias("order_count"), (F.sum("late") / F.sum("n")).alias("late_rate"),
+                 F.try_divide(F.sum("transit"), F.sum("arrived")).alias("avg_transit_days"),
+                 F.try_divide(F.sum("freight").cast("double"), F.sum("priced")).alias("avg_freight"))
+            .orderBy("distance_from_km"))

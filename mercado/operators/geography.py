@@ -1,11 +1,11 @@
-"""Geography reports: zip areas, customers per state and location density."""
+"""Reports on where customers live and on who buys again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercado.operators.prepare import delivered_orders, zip_centroids
+from mercado.operators.prepare import delivered_orders, label_reviews, with_delivery_delay, zip_centroids
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
                     "customer_city", "customer_state"]
@@ -122,3 +122,30 @@ def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame
             .select(F.format_string("%04d-%02d", year, F.col("first") % 12 + 1).alias("cohort_month"),
                     "months_since_first", "buyers", "cohort_size",
                     (F.col("buyers") / F.col("cohort_size")).alias("retention")))
+
+
+def return_after_first_delivery(orders: DataFrame, customers: DataFrame, reviews: DataFrame, days: int = 180) -> DataFrame:
+    """Whether buyers order again less often when their first delivery was late or badly reviewed.
+
+    The first delivery is a person's earliest purchase that was delivered. A buyer returns with
+    another purchase, of any status, within ``days`` after it arrived; those whose first
+    delivery arrived too lately to be followed for so long are left out. Returns ``is_late,
+    is_bad_review`` (null without reviews), ``buyers, returned, return_rate``.
+    """
+    bought = (orders.dropDuplicates(["order_id"]).join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .where(F.col("customer_unique_id").isNotNull()))
+    purchase = F.struct("order_purchase_timestamp", "order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    firsts = delivered_orders(bought).groupBy("customer_unique_id").agg(F.min(purchase).alias("first")).select(
+        "customer_unique_id", "first.*")
+    followed = F.col("order_delivered_customer_date") + F.make_interval(days=F.lit(days))
+    firsts = (with_delivery_delay(firsts).withColumn("until", followed)
+              .where(F.col("until") <= orders.agg(F.max("order_purchase_timestamp")).scalar()))
+    later = bought.select("customer_unique_id", F.col("order_id").alias("other"), F.col("order_purchase_timestamp").alias("at"))
+    again = (F.col("other") != F.col("order_id")) & (F.col("at") > F.col("order_delivered_customer_date")) & (F.col("at") <= F.col("until"))
+    buyers = (firsts.join(later, "customer_unique_id").groupBy("customer_unique_id", "order_id", "is_late")
+              .agg(F.max(again).alias("returned")))
+    judged = label_reviews(reviews).groupBy("order_id").agg(F.max("is_bad_review").alias("is_bad_review"))
+    return (buyers.join(judged, "order_id", "left").groupBy("is_late", "is_bad_review")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.count_if("returned").alias("returned"))
+            .withColumn("return_rate", F.col("returned") / F.col("buyers"))
+            .orderBy("is_late", "is_bad_review"))

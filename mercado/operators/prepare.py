@@ -203,15 +203,17 @@ def delivery_lines(tables: dict[str, DataFrame],
                    columns: Iterable[str] = DELIVERY_LINE_COLUMNS) -> DataFrame:
     """Delivered-status orders at item grain with the delivery delay and the columns asked for.
 
+    Besides ``DELIVERY_LINE_COLUMNS`` there are ``order_delivered_carrier_date`` and ``freight_value``.
+
     Null dates are kept (their delay is null and they count as not late) and
     an order without items gives one row with null item columns. Sellers and
     customers are joined only for their states.
     """
     columns = list(columns)
     orders = delivered_status(tables["shop_orders"]).select(
-        "order_id", "customer_id", "order_purchase_timestamp",
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date",
         "order_delivered_customer_date", "order_estimated_delivery_date")
-    lines = orders.join(tables["order_items"].select("order_id", "seller_id", "shipping_limit_date"),
+    lines = orders.join(tables["order_items"].select("order_id", "seller_id", "shipping_limit_date", "freight_value"),
                         "order_id", "left")
     if "seller_state" in columns:
         lines = lines.join(tables["sellers"].select("seller_id", "seller_state"), "seller_id", "left")

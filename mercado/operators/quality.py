@@ -17,7 +17,7 @@ from mercado.operators.prepare import (
     order_item_totals,
     order_payment_totals,
 )
-from mercado.sources.schemas import ORDINAL, PRIMARY_KEYS
+from mercado.sources.schemas import LINKS, ORDINAL, PRIMARY_KEYS
 
 
 def _data_columns(df: DataFrame) -> list[T.StructField]:
@@ -172,6 +172,40 @@ def expected_master_rows(orders: DataFrame, reviews: DataFrame) -> DataFrame:
                             F.lit(0)).cast("bigint").alias("rows")))
 
 
+def missing_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Keys that lead nowhere: ``table_name, column_name, target_table, missing_key, n_rows``.
+
+    Every link of ``LINKS`` is checked. Keys are counted before they are looked up, so a
+    frequent one is a single row then. A null key is no link.
+    """
+    def missing(table: str, column: str, target: str, there: str) -> DataFrame:
+        keys = tables[table].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
+        return (keys.where(F.col("key").isNotNull()).join(tables[target].select(F.col(there).alias("key")), "key", "left_anti")
+                .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"),
+                        F.col("key").cast("string").alias("missing_key"), "n_rows"))
+    return _union_all([missing(*link) for link in LINKS])
+
+
+def broken_links(tables: dict[str, DataFrame], missing: DataFrame) -> DataFrame:
+    """Each link with its rows, those whose key leads nowhere, and how many such keys there are.
+
+    ``missing`` is the result of :func:`missing_keys`, perhaps as a written table. Returns
+    ``table_name, column_name, target_table, n_rows, broken_rows, missing_keys``; a sound link has 0 and 0.
+    """
+    totals = []
+    for name in dict.fromkeys(table for table, *_ in LINKS):
+        links = [(column, target) for table, column, target, _ in LINKS if table == name]
+        counted = tables[name].agg(*[F.count(column).alias(column) for column, _ in links])
+        totals.append(counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*[F.struct(
+            F.lit(column).alias("column_name"), F.lit(target).alias("target_table"), F.col(column).alias("n_rows"))
+            for column, target in links]))))
+    broken = missing.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("broken_rows"),
+                                                              F.count(F.lit(1)).alias("missing_keys"))
+    return (_union_all(totals).join(broken, ["table_name", "column_name"], "left")
+            .select("table_name", "column_name", "target_table", "n_rows", F.coalesce("broken_rows", F.lit(0)).alias("broken_rows"),
+                    F.coalesce("missing_keys", F.lit(0)).alias("missing_keys")))
+
+
 def master_null_profile(master: DataFrame) -> DataFrame:
     """Null percentage per master column, largest first: ``column_name, pct``.
 

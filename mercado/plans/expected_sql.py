@@ -13,7 +13,7 @@ Approximate, sampled and model-based reports have no statement here.
 from __future__ import annotations
 
 from mercado.operators.prepare import MASTER_COLUMNS
-from mercado.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from mercado.sources.schemas import LINKS, PRIMARY_KEYS, SCHEMAS
 
 # Floored whole days between two timestamps.
 _DAYS = ("CAST(floor(date_diff('microsecond', {b}, {a}) / 86400000000.0) AS BIGINT)")
@@ -515,4 +515,54 @@ sizes AS (SELECT first, count(*) AS cohort_size FROM firsts GROUP BY 1)
 SELECT strftime(first, '%Y-%m') AS cohort_month, date_diff('month', first, month) AS months_since_first,
        count(*) AS buyers, cohort_size, count(*) / cohort_size AS retention
 FROM bought JOIN firsts USING (buyer) JOIN sizes USING (first) GROUP BY first, month, cohort_size""",
+    "broken_links": " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, count({column}) AS n_rows,
+       count({column}) FILTER ({column} NOT IN (SELECT {there} FROM {target} WHERE {there} IS NOT NULL)) AS broken_rows,
+       count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT {there} FROM {target} WHERE {there} IS NOT NULL)) AS missing_keys
+FROM {table}""" for table, column, target, there in LINKS),
+    "late_handoffs_by_seller": f"""
+WITH lines AS (
+  SELECT i.seller_id, o.order_delivered_carrier_date AS carrier, i.shipping_limit_date AS due,
+         coalesce({_DAYS.format(a="o.order_delivered_customer_date", b="o.order_estimated_delivery_date")} > 0, false) AS late
+  FROM shop_orders o JOIN order_items i USING (order_id) WHERE o.order_status = 'delivered' AND i.seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS order_count, count(*) FILTER (carrier > due) AS late_handoffs,
+       count(*) FILTER (late) AS late_deliveries, count(*) FILTER (late AND carrier > due) AS late_after_late_handoff,
+       count(*) FILTER (late AND carrier <= due) AS late_after_timely_handoff,
+       count(*) FILTER (late AND carrier IS NULL) AS late_after_unknown_handoff
+FROM lines GROUP BY 1""",
+    "delivery_by_distance": _with(TOTALS_CTES + f""",
+lines AS (
+  SELECT i.freight_value, date_diff('microsecond', o.order_delivered_carrier_date, o.order_delivered_customer_date) / 86400000000.0
+           AS transit,
+         coalesce({_DAYS.format(a="o.order_delivered_customer_date", b="o.order_estimated_delivery_date")} > 0, false) AS is_late,
+         pow(sin(radians(a.lat - b.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2) AS part
+  FROM shop_orders o JOIN order_items i USING (order_id)
+  LEFT JOIN sellers s ON s.seller_id = i.seller_id LEFT JOIN shop_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN centroids a ON a.zip_prefix = s.seller_zip_code_prefix
+  LEFT JOIN centroids b ON b.zip_prefix = c.customer_zip_code_prefix
+  WHERE o.order_status = 'delivered' AND i.seller_id IS NOT NULL)
+""", """
+SELECT CAST(floor(CASE WHEN NOT isnan(part) THEN 2 * 6371 * asin(sqrt(least(part, 1.0))) END / 250) * 250 AS INT) AS distance_from_km,
+       count(*) AS order_count, avg(CAST(is_late AS DOUBLE)) AS late_rate, avg(transit) AS avg_transit_days,
+       avg(freight_value) AS avg_freight
+FROM lines GROUP BY 1"""),
+    "return_after_first_delivery": f"""
+WITH bought AS (SELECT DISTINCT c.customer_unique_id AS buyer, o.* FROM shop_orders o JOIN shop_customers c USING (customer_id)
+                WHERE c.customer_unique_id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY buyer ORDER BY order_purchase_timestamp, order_id) AS place FROM bought
+           WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+             AND order_estimated_delivery_date IS NOT NULL),
+firsts AS (
+  SELECT buyer, order_id, order_delivered_customer_date AS arrival,
+         {_DAYS.format(a="order_delivered_customer_date", b="order_estimated_delivery_date")} > 0 AS is_late,
+         (SELECT bool_or(coalesce(r.review_score <= 2, false)) FROM order_reviews r WHERE r.order_id = ranked.order_id) AS is_bad_review,
+  FROM ranked WHERE place = 1 AND order_delivered_customer_date + INTERVAL 180 DAY
+                                  <= (SELECT max(order_purchase_timestamp) FROM shop_orders)),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM bought b WHERE b.buyer = f.buyer AND b.order_id <> f.order_id
+                               AND b.order_purchase_timestamp > f.arrival
+                               AND b.order_purchase_timestamp <= f.arrival + INTERVAL 180 DAY) AS returned FROM firsts f)
+SELECT is_late, is_bad_review, count(*) AS buyers, count(*) FILTER (returned) AS returned,
+       count(*) FILTER (returned) / count(*) AS return_rate
+FROM judged GROUP BY 1, 2""",
 }

@@ -241,6 +241,14 @@ def master_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.master_null_profile(prepare.order_master(_tables(spark, source_dir)))
 
 
+def broken_links(spark: SparkSession, source_dir: str, out_path: str | None = None) -> DataFrame:
+    """Count the keys of each link that lead nowhere, and write them with their rows to ``out_path``."""
+    tables = _tables(spark, source_dir)
+    path = out_path or os.path.join(fresh_work_dir(spark, "broken_links"), "missing_keys")
+    write_table(quality.missing_keys(tables), path)
+    return quality.broken_links(tables, read_table(spark, path))
+
+
 def data_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.data_quality_audit(_tables(spark, source_dir))
 
@@ -295,6 +303,19 @@ def seller_late_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.seller_late_rate_trend(_lines(spark, source_dir))
 
 
+def late_handoffs_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, ["shop_orders", "order_items"])
+    return delivery.late_handoffs_by_seller(prepare.delivery_lines(
+        t, ["seller_id", "shipping_limit_date", "order_delivered_carrier_date", "is_late"]))
+
+
+def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir, [*DELIVERY_TABLES, "geolocation"])
+    lines = prepare.delivery_lines(t, ["seller_id", "customer_id", "order_delivered_carrier_date",
+                                       "order_delivered_customer_date", "freight_value", "is_late"])
+    return delivery.delivery_by_distance(lines, t["sellers"], t["shop_customers"], t["geolocation"])
+
+
 def delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.delay_histogram(_lines(spark, source_dir))
 
@@ -419,6 +440,11 @@ def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return geography.buyer_cohort_retention(_orders(spark, source_dir), _customers(spark, source_dir))
 
 
+def return_after_first_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geography.return_after_first_delivery(_orders(spark, source_dir), _customers(spark, source_dir),
+                                                 _reviews(spark, source_dir))
+
+
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return geography.approx_distinct_buyers_by_state(_customers(spark, source_dir))
 

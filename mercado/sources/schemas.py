@@ -82,3 +82,16 @@ ORDINAL = "source_ordinal"
 # Tables whose reports take the first non-null value in input order (first
 # seller and product of an order, first payment type, first state of a zip).
 ORDERED_TABLES = {"order_items", "order_payments", "geolocation"}
+
+# Keys that point to another table: table, column, target table, column there.
+LINKS = [
+    ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_payments", "order_id", "shop_orders", "order_id"),
+    ("order_reviews", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+    ("shop_customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+]

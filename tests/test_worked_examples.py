@@ -7,6 +7,7 @@ canceled. The first order is two days early, the second three days late and the
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercado.operators import delivery, geography, kpis, orders, payments, prepare, quality, reviews
 from tests.builders import order, tables
@@ -121,6 +122,29 @@ EXAMPLES = {
         ("SP", "SP", 2, 0.5, 0.5), ("MG", "RJ", 1, 0.0, 0.0)]),
     "monthly_late_rate_by_state": (lambda t: kpis.monthly_late_rate_by_state(_master(t)), [
         ("SP", "2018-01", 1, 0.0), ("SP", "2018-02", 1, 1.0), ("RJ", "2018-02", 1, 0.0)]),
+    "missing_keys": (lambda t: quality.missing_keys(t), [("shop_customers", "customer_zip_code_prefix", "geolocation", "300", 1)]),
+    "broken_links": (lambda t: quality.broken_links(
+        {**t, "sellers": t["sellers"].where("false")}, quality.missing_keys({**t, "sellers": t["sellers"].where("false")})), [
+            ("shop_orders", "customer_id", "shop_customers", 5, 0, 0), ("order_items", "order_id", "shop_orders", 4, 0, 0),
+            ("order_payments", "order_id", "shop_orders", 5, 0, 0), ("order_reviews", "order_id", "shop_orders", 4, 0, 0),
+            ("order_items", "product_id", "products", 4, 0, 0), ("order_items", "seller_id", "sellers", 4, 4, 2),
+            ("products", "product_category_name", "category_translation", 1, 0, 0),
+            ("shop_customers", "customer_zip_code_prefix", "geolocation", 4, 1, 1),
+            ("sellers", "seller_zip_code_prefix", "geolocation", 0, 0, 0)]),
+    "late_handoffs_by_seller": (lambda t: delivery.late_handoffs_by_seller(prepare.delivery_lines(
+        t, ["seller_id", "shipping_limit_date", "order_delivered_carrier_date", "is_late"])), [
+            ("s1", 2, 2, 1, 1, 0, 0), ("s2", 2, 2, 0, 0, 0, 0)]),
+    "delivery_by_distance": (lambda t: delivery.delivery_by_distance(
+        prepare.delivery_lines(t, ["seller_id", "customer_id", "order_delivered_carrier_date", "order_delivered_customer_date",
+                                   "freight_value", "is_late"]),
+        t["sellers"].withColumn("seller_zip_code_prefix", F.expr("if(seller_id = 's1', 100, 200)")), t["shop_customers"],
+        t["geolocation"]), [
+            # s1 sends both orders within prefix 100; 200 lies some 8,100 km away.
+            (0, 3, 1 / 3, 8 / 3, 4 / 3), (8000, 1, 0.0, 2.0, 2.0)]),
+    "return_after_first_delivery": (lambda t: geography.return_after_first_delivery(
+        t["shop_orders"], t["shop_customers"], t["order_reviews"], days=40), [
+            # The first order came back within 40 days of 5 January; that of u3 did not until 24 March.
+            (False, False, 1, 1, 1.0), (False, True, 1, 0, 0.0)]),
     "delivery_leg_stats": (lambda t: delivery.delivery_leg_stats(t["shop_orders"], t["shop_customers"]), [
         ("SP", 2, 0.375, 1.25, 3.5, 4.625, 0.5), ("RJ", 1, -1 / 24, 2.0, 1.0, 71 / 24, 0.0)]),
     "delivery_leg_quantiles": (lambda t: delivery.delivery_leg_quantiles(t["shop_orders"], t["shop_customers"]), [
