@@ -34,7 +34,7 @@ class WordIds:
     in a row. Ids are kept for the words seen lately, at most twice ``keep`` of them.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, path: str, keep: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
