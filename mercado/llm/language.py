@@ -19,7 +19,7 @@ from mercado.llm.common import blocks
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
-_MERGE = 1 << 21  # n-grams gathered before equal ones are added up
+_MERGE = 1 << 18  # n-grams gathered before equal ones are added up
 
 
 @cache
