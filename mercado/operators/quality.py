@@ -176,11 +176,13 @@ def missing_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Keys that lead nowhere: ``table_name, column_name, target_table, missing_key, n_rows``.
 
     Every link of ``LINKS`` is checked. Keys are counted before they are looked up, so a
-    frequent one is a single row then. A null key is no link.
+    frequent one is a single row then, and each key is looked for once in the target, however
+    often it stands there. A null key is no link.
     """
     def missing(table: str, column: str, target: str, there: str) -> DataFrame:
         keys = tables[table].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
-        return (keys.where(F.col("key").isNotNull()).join(tables[target].select(F.col(there).alias("key")), "key", "left_anti")
+        found = tables[target].select(F.col(there).alias("key")).distinct()
+        return (keys.where(F.col("key").isNotNull()).join(found, "key", "left_anti")
                 .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target_table"),
                         F.col("key").cast("string").alias("missing_key"), "n_rows"))
     return _union_all([missing(*link) for link in LINKS])
