@@ -53,6 +53,23 @@ def _haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Col
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
+def _customer_history(features: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_prior_orders`` for each ``buyer`` (a customer_id) and purchase time ``ts`` of the features.
+
+    Only keys and times are joined and shuffled here, so that the wide feature rows need
+    one join for it.
+    """
+    keys = features.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("buyer"), "order_id", F.col("order_purchase_timestamp").alias("ts"))
+    persons = customers.select(F.col("customer_id").alias("buyer"), "customer_unique_id")
+    orders = (keys.join(persons, "buyer").select("customer_unique_id", "order_id", "ts").distinct()
+              .select("customer_unique_id", "ts", F.lit(1).alias("customer_prior_orders")))
+    # One row for each time and row of the customer table, as a join of that table gives.
+    asked = keys.select("buyer", "ts").repartition("buyer").distinct().join(persons, "buyer")
+    totals = prior_event_totals(orders, orders, "customer_unique_id", ["customer_prior_orders"])
+    return asked.join(totals, ["customer_unique_id", "ts"], "left").select("buyer", "ts", "customer_prior_orders")
+
+
 def engineered_feature_table(features: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """``order_id, is_bad_review, review_score`` and the 38 ``ENGINEERED_FEATURES``.
 
@@ -69,24 +86,14 @@ def engineered_feature_table(features: DataFrame, tables: dict[str, DataFrame])
          * F.col("product_width_cm")).alias("product_volume_cm3"))
     limits = (tables["order_items"].groupBy("order_id")
               .agg(F.min("shipping_limit_date").alias("first_shipping_limit")))
-    persons = tables["shop_customers"].select("customer_id", "customer_unique_id")
+    history = _customer_history(features, tables["shop_customers"])
 
     rows = (features.join(limits, "order_id", "left")
-            .join(persons, "customer_id", "left")
+            .join(history, (F.col("customer_id") == F.col("buyer"))
+                  & F.col("order_purchase_timestamp").eqNullSafe(F.col("ts")), "left")
             .join(products, "product_id", "left")
             .join(centroids, "seller_zip_code_prefix", "left"))
 
-    orders_of_person = (rows.select("customer_unique_id", "order_id",
-                                    F.col("order_purchase_timestamp").alias("ts"))
-                        .distinct().select("customer_unique_id", "ts", F.lit(1).alias("cnt")))
-    probes = rows.select("customer_unique_id",
-                         F.col("order_purchase_timestamp").alias("ts")).distinct()
-    person_history = (prior_event_totals(orders_of_person, probes, "customer_unique_id", ["cnt"])
-                      .select("customer_unique_id",
-                              F.col("ts").alias("order_purchase_timestamp"),
-                              F.col("cnt").alias("customer_prior_orders")))
-    rows = rows.join(person_history, ["customer_unique_id", "order_purchase_timestamp"], "left")
-
     purchase = F.col("order_purchase_timestamp")
     gross = F.col("total_price") + F.col("total_freight")
     derived = {

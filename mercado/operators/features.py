@@ -5,8 +5,8 @@ orders delivered strictly before this purchase?". A plain window partitioned
 by seller would put a hot seller (a tenth or more of all rows) into a single
 task, so the running totals are split in two levels instead:
 
-1. delivery events are collapsed to one row per (seller, delivered time) and
-   purchase probes to one row per (seller, purchase time);
+1. delivery events and purchase probes are dealt by (seller, day) and collapsed to
+   one row per (seller, time);
 2. totals per (seller, day) get a running sum over earlier days (a window whose
    partition is one seller's active days, a few thousand rows at most);
 3. within each (seller, day) a running sum over time adds the same-day events
@@ -19,7 +19,7 @@ The probe answers are then joined back to the master rows on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mercado.functions.expressions import minutes_between, month_key, weekday_number
@@ -47,35 +47,31 @@ def prior_event_totals(events: DataFrame, probes: DataFrame, key: str, sums: lis
     """Running totals of events strictly before each probe, per key.
 
     ``events`` has ``key, ts`` and the numeric columns ``sums``; ``probes`` has
-    distinct ``key, ts``. Returns ``key, ts`` of every probe with each of
+    ``key, ts``, where repeats count once. Returns ``key, ts`` of every probe with each of
     ``sums`` totalled over the events of the same key whose ``ts`` is strictly
-    earlier (0 when there are none). Events are first collapsed per
-    (key, ts); running totals are then split into a per-(key, day) prefix over
-    earlier days and a running sum inside the day, so no window partition is
-    larger than one key's active days or one key's distinct times in a day.
+    earlier (0 when there are none). Events and probes are dealt once by
+    (key, day) and collapsed there to one row per time; running totals are split into
+    a per-(key, day) prefix over earlier days and a running sum inside the day, so
+    no window partition is larger than one key's active days or one key's distinct
+    times in a day.
     """
-    collapsed = (events.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
-                 .groupBy(key, "ts").agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-                 .withColumn("kind", F.lit(1)))
-    zero = F.lit(0).cast("bigint")
-    asked = (probes.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
-             .select(key, "ts", *[zero.alias(c) for c in sums], F.lit(0).alias("kind")))
-    timeline = collapsed.unionByName(asked).withColumn("day", F.to_date("ts"))
-
-    by_day = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_days = (timeline.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in sums])
-                    .select(key, "day",
-                            *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(f"d_{c}")
-                              for c in sums]))
-
-    # Probes sort before events at the same instant, so an event at exactly
-    # the probe's time is not counted ("strictly before").
-    within_day = Window.partitionBy(key, "day").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    same_day = (timeline
-                .select(key, "day", "ts", "kind",
-                        *[F.sum(c).over(within_day).alias(f"s_{c}") for c in sums])
-                .where(F.col("kind") == 0))
+    asked = probes.select(key, "ts", *[F.lit(0).cast("bigint").alias(c) for c in sums], F.lit(True).alias("asked"))
+    timeline = (events.select(key, "ts", *[F.col(c).cast("bigint").alias(c) for c in sums], F.lit(False).alias("asked"))
+                .unionByName(asked)
+                .withColumn("day", F.to_date("ts"))
+                .where(F.col(key).isNotNull() & F.col("day").isNotNull()).repartition(key, "day")
+                .groupBy(key, "day", "ts").agg(*[F.sum(c).alias(c) for c in sums], F.max("asked").alias("asked")))
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    by_day = Window.partitionBy(key).orderBy("day")
+    earlier_days = (timeline.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in sums], F.max("asked").alias("asked"))
+                    .select(key, "day", "asked", *[before(c, by_day).alias(f"d_{c}") for c in sums])
+                    .where("asked").drop("asked"))
+    within_day = Window.partitionBy(key, "day").orderBy("ts")
+    same_day = (timeline.select(key, "day", "ts", "asked", *[before(c, within_day).alias(f"s_{c}") for c in sums])
+                .where("asked"))
     return (same_day.join(earlier_days, [key, "day"])
             .select(key, "ts", *[(F.col(f"s_{c}") + F.col(f"d_{c}")).cast("bigint").alias(c)
                                  for c in sums]))
@@ -89,7 +85,7 @@ def _seller_probe_history(master: DataFrame, asked: DataFrame) -> DataFrame:
         F.lit(1).alias("cnt"), F.col("is_late").cast("int").alias("late"),
         F.col("review_score").alias("score_sum"),
         F.col("review_score").isNotNull().cast("int").alias("score_n"))
-    probes = asked.select("seller_id", F.col("order_purchase_timestamp").alias("ts")).distinct()
+    probes = asked.select("seller_id", F.col("order_purchase_timestamp").alias("ts"))
     totals = prior_event_totals(events, probes, "seller_id", ["cnt", "late", "score_sum", "score_n"])
     cnt, late = F.col("cnt"), F.col("late")
     return totals.select(

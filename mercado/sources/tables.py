@@ -117,7 +117,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     is never computed twice.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")  # ids take less space than by default
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

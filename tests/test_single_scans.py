@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercado.functions.stats import exact_quartiles, histogram, summary_stats
+from mercado.operators.features import prior_event_totals
 
 
 @pytest.fixture
@@ -59,3 +60,13 @@ def test_summary_of_nothing_and_of_one(spark):
     assert tuple(summary_stats(df, "d", spread=True, n_negative=F.col("v") < 0).first()) == (0, *[None] * 7, 0)
     one = summary_stats(spark.createDataFrame([(2.5,)], "d double"), "d", spread=True).first()
     assert tuple(one) == (1, 2.5, None, 2.5, 2.5, 2.5, 2.5, 2.5)
+
+
+def test_prior_totals(spark, counted):
+    df, values, computed = counted
+    events = df.select("g", F.timestamp_seconds(F.col("d") * 3600).cast("timestamp_ntz").alias("ts"), F.lit(1).alias("n"))
+    probes = spark.createDataFrame([("g0", 0), ("g0", 0), ("g0", 90_000), ("g9", 5)], "g string, s long").select(
+        "g", F.timestamp_seconds("s").cast("timestamp_ntz").alias("ts"))
+    found = prior_event_totals(events, probes, "g", ["n"]).sort("g", "ts").collect()
+    assert computed.value == 401
+    assert [r.n for r in found] == [sum(v < 0 for v in values[::8]), sum(v < 25 for v in values[::8]), 0]
